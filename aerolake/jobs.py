@@ -473,3 +473,54 @@ def compare_airlines(spark: SparkSession, root: str, names: list[str] | None = N
     if names is None:
         names = [r["airline_name"] for r in airlines.orderBy("icao_code").limit(2).collect()]
     return serving.compare_airlines(mart, airlines, names, as_of)
+
+
+# ---- streams (run to completion over what is available) ---------------------------
+
+def stream_to_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed messages through the streaming job; returns the staging it wrote."""
+    from aerolake.schemas import MESSAGE_SCHEMA
+    from aerolake.streaming import sources as stream_sources
+    from aerolake.streaming.staging_stream import POSITION_COLUMNS
+    from aerolake.streaming.staging_stream import stream_to_staging as start
+    _setup(spark)
+    work = new_work_folder(spark, "stream-staging")
+    source = stream_sources.table_stream(spark, root, MESSAGE_SCHEMA, "feed_messages.parquet",
+                                         max_files_per_trigger=1)
+    start(source, f"{work}/staging", f"{work}/quarantine", f"{work}/checkpoint",
+          trigger={"availableNow": True}).awaitTermination()
+    from aerolake.schemas import RAW_STAGING_SCHEMA
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("topic_partition", T.IntegerType()),
+                           T.StructField("msg_offset", T.LongType())] + RAW_STAGING_SCHEMA.fields)
+    staged = typed_staging(spark.read.schema(schema).parquet(f"{work}/staging"))
+    return staged.select("topic_partition", "msg_offset", *[c for c in RAW_STAGING_SCHEMA.fieldNames()])
+
+
+def stream_airport_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly airport traffic kept by the staging stream; returns the mart after all staging."""
+    from aerolake.schemas import RAW_STAGING_SCHEMA
+    from aerolake.streaming import sources as stream_sources
+    from aerolake.streaming.marts_stream import TRAFFIC_MART, stream_airport_traffic
+    _setup(spark)
+    work = new_work_folder(spark, "stream-traffic")
+    store = MartStore(spark, f"{work}/marts")
+    source = stream_sources.table_stream(spark, root, RAW_STAGING_SCHEMA, "staged_states.parquet")
+    stream_airport_traffic(source, tables.airports(spark, root), store, f"{work}/checkpoint",
+                           trigger={"availableNow": True}).awaitTermination()
+    return store.read(TRAFFIC_MART).drop("updated_at")
+
+
+def stream_current_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Current flights kept fresh from the fact read as a stream; the view after the last trigger."""
+    from aerolake.schemas import FACT_SCHEMA
+    from aerolake.streaming import sources as stream_sources
+    from aerolake.streaming.marts_stream import CurrentFlightsView
+    from aerolake.streaming.marts_stream import stream_current_flights as start
+    _, as_of = _fact_and_clock(spark, root)
+    work = new_work_folder(spark, "stream-current")
+    view = CurrentFlightsView(spark, f"{work}/view")
+    source = stream_sources.table_stream(spark, root, FACT_SCHEMA, "position_facts.parquet")
+    start(source, tables.history(spark, root), view, f"{work}/checkpoint", clock=lambda: as_of,
+          trigger={"availableNow": True}).awaitTermination()
+    return view.read()

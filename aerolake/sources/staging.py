@@ -53,12 +53,12 @@ def with_folder_columns(states: DataFrame, time_col: str = "ingestion_ts") -> Da
     return states.withColumns(utc_parts(F.col(time_col)))
 
 
-def to_staging_format(states: DataFrame) -> DataFrame:
+def to_staging_format(states: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Cast typed state rows to the staging storage schema.
 
     Event time is stored as a double and ingestion time as ISO-8601 text with
     microseconds and offset, as staging has always held them, so one fixed
-    schema reads every staging file.
+    schema reads every staging file.  ``extra`` columns are carried first.
     """
     ts_text = F.date_format(F.col("ingestion_ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
     cols = []
@@ -68,7 +68,7 @@ def to_staging_format(states: DataFrame) -> DataFrame:
                         if dict(states.dtypes)["ingestion_ts"] != "string" else F.col("ingestion_ts"))
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return states.select(*cols)
+    return states.select(*(extra or []), *cols)
 
 
 def write_staging(states: DataFrame, path: str, mode: str = "append") -> None:

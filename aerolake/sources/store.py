@@ -28,7 +28,7 @@ from aerolake.operators.facts import EVENT_DATE, event_date
 _LOG_SCHEMA = "version BIGINT, as_of TIMESTAMP, committed_at TIMESTAMP"
 
 
-def _read_or_none(reader, path: str) -> DataFrame | None:
+def read_or_none(reader, path: str) -> DataFrame | None:
     try:
         return reader(path)
     except AnalysisException as exc:
@@ -45,7 +45,7 @@ class CommitLog:
         self.spark, self.path = spark, path
 
     def entries(self) -> DataFrame | None:
-        return _read_or_none(lambda p: self.spark.read.schema(_LOG_SCHEMA).json(p), self.path)
+        return read_or_none(lambda p: self.spark.read.schema(_LOG_SCHEMA).json(p), self.path)
 
     def latest(self) -> tuple[int, dt.datetime] | tuple[None, None]:
         log = self.entries()
@@ -102,7 +102,7 @@ class FactTable:
 
     def _own(self) -> DataFrame | None:
         schema = T.StructType(FACT_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType())])
-        return _read_or_none(lambda p: self.spark.read.schema(schema).parquet(p), self.path)
+        return read_or_none(lambda p: self.spark.read.schema(schema).parquet(p), self.path)
 
     def read(self, with_event_date: bool = False) -> DataFrame:
         parts = []
@@ -153,7 +153,7 @@ class MartStore:
         self.runs.commit(run, as_of)
 
     def versions(self, name: str) -> DataFrame | None:
-        return _read_or_none(lambda p: self.spark.read.parquet(p), f"{self.root}/{name}")
+        return read_or_none(lambda p: self.spark.read.parquet(p), f"{self.root}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """The mart as stored: per key the version with the greatest updated_at, then run."""
