@@ -57,3 +57,43 @@ def latest_positions(recent: DataFrame) -> DataFrame:
     """Per aircraft, its row with the greatest event time (null last), then newest ingestion."""
     order = [F.col("time_position").desc_nulls_last(), F.col("ingestion_ts").desc_nulls_last()]
     return keep_first(recent, ["icao24"], order)
+
+
+# Reference SQL (DuckDB): staging cleaned, then one row per (icao24, time_position).
+CLEAN_STAGING_SQL = """
+SELECT icao24, callsign, origin_country,
+       CAST(CASE WHEN lower(CAST(time_position AS VARCHAR)) LIKE '%nan' THEN NULL ELSE time_position END AS BIGINT) AS time_position,
+       last_contact,
+       CASE WHEN lower(CAST(longitude AS VARCHAR)) LIKE '%nan' THEN NULL ELSE longitude END AS longitude,
+       CASE WHEN lower(CAST(latitude AS VARCHAR)) LIKE '%nan' THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN lower(CAST(baro_altitude AS VARCHAR)) LIKE '%nan' THEN NULL ELSE baro_altitude END AS baro_altitude,
+       on_ground,
+       CASE WHEN lower(CAST(velocity AS VARCHAR)) LIKE '%nan' THEN NULL ELSE velocity END AS velocity,
+       CASE WHEN lower(CAST(true_track AS VARCHAR)) LIKE '%nan' THEN NULL ELSE true_track END AS true_track,
+       CASE WHEN lower(CAST(vertical_rate AS VARCHAR)) LIKE '%nan' THEN NULL ELSE vertical_rate END AS vertical_rate,
+       CASE WHEN lower(CAST(geo_altitude AS VARCHAR)) LIKE '%nan' THEN NULL ELSE geo_altitude END AS geo_altitude,
+       squawk, spi, position_source,
+       TRY_CAST(ingestion_ts AS TIMESTAMPTZ) AS ingestion_ts,
+       to_timestamp(CAST(CASE WHEN lower(CAST(time_position AS VARCHAR)) LIKE '%nan' THEN NULL ELSE time_position END AS BIGINT)) AS ts
+FROM staged_states WHERE icao24 IS NOT NULL
+"""
+
+DEDUPE_OBSERVATIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY icao24, time_position
+    ORDER BY ingestion_ts DESC NULLS LAST, last_contact DESC NULLS LAST,
+             longitude ASC NULLS LAST, latitude ASC NULLS LAST, baro_altitude ASC NULLS LAST,
+             velocity ASC NULLS LAST, true_track ASC NULLS LAST, callsign ASC NULLS LAST,
+             origin_country ASC NULLS LAST, on_ground ASC NULLS LAST, vertical_rate ASC NULLS LAST,
+             geo_altitude ASC NULLS LAST, squawk ASC NULLS LAST, spi ASC NULLS LAST,
+             position_source ASC NULLS LAST) AS rn
+  FROM (""" + CLEAN_STAGING_SQL + """)) WHERE rn = 1
+"""
+
+LATEST_POSITIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao24
+    ORDER BY time_position DESC NULLS LAST, ingestion_ts DESC NULLS LAST) AS rn
+  FROM position_facts WHERE ingestion_ts >= {as_of} - INTERVAL 15 MINUTE) WHERE rn = 1
+"""

@@ -41,3 +41,27 @@ def low_flying_states(recent: DataFrame, ceiling_m: float = 500.0) -> DataFrame:
                         & (F.col("baro_altitude") < F.lit(ceiling_m))
                         & ~F.col("on_ground")
                         & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
+# Reference SQL (DuckDB) for the slices; {as_of} is a TIMESTAMPTZ literal.
+RECENT_STATES_SQL = """
+SELECT * FROM position_facts WHERE ingestion_ts >= {as_of} - INTERVAL 15 MINUTE
+"""
+
+STATES_TODAY_SQL = """
+SELECT *, to_timestamp(time_position) AS ts FROM position_facts
+WHERE to_timestamp(time_position) >= date_trunc('day', {as_of})
+"""
+
+LOCATED_BY_HOUR_SQL = """
+SELECT icao24, time_position, latitude, longitude,
+       to_timestamp(time_position - time_position % 3600) AS hour
+FROM position_facts WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+LOW_FLYING_STATES_SQL = """
+SELECT * FROM position_facts
+WHERE ingestion_ts >= {as_of} - INTERVAL 15 MINUTE
+  AND baro_altitude > 0 AND baro_altitude < 500 AND NOT on_ground
+  AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""

@@ -117,3 +117,32 @@ def far_from_airports(positions: DataFrame, airports: DataFrame, radius_km: floa
             & (haversine_km(F.col("p.latitude"), F.col("p.longitude"), F.col("c.airport_lat"),
                             F.col("c.airport_lon")) < F.lit(radius_km)))
     return p.join(c, cond, "left_anti").select(*[F.col(f"p.{x}") for x in positions.columns])
+
+
+# Reference SQL (DuckDB): the nested-loop form of both joins.
+HAVERSINE_SQL = """2 * 6371.0 * atan2(sqrt(least(greatest(
+    pow(sin(radians(a.latitude - f.latitude) / 2), 2)
+    + cos(radians(f.latitude)) * cos(radians(a.latitude))
+      * pow(sin(radians(a.longitude - f.longitude) / 2), 2), 0), 1)), sqrt(1 - least(greatest(
+    pow(sin(radians(a.latitude - f.latitude) / 2), 2)
+    + cos(radians(f.latitude)) * cos(radians(a.latitude))
+      * pow(sin(radians(a.longitude - f.longitude) / 2), 2), 0), 1)))"""
+
+NEAR_AIRPORTS_SQL = """
+SELECT f.icao24, f.time_position, f.ingestion_ts, a.iata AS airport_iata,
+       """ + HAVERSINE_SQL + """ AS distance_km
+FROM position_facts f JOIN airports a
+  ON f.latitude BETWEEN a.latitude - 0.5 AND a.latitude + 0.5
+ AND f.longitude BETWEEN a.longitude - 0.5 AND a.longitude + 0.5
+WHERE f.latitude IS NOT NULL AND f.longitude IS NOT NULL
+  AND """ + HAVERSINE_SQL + """ <= 50
+"""
+
+FAR_FROM_AIRPORTS_SQL = """
+SELECT f.icao24, f.callsign, f.time_position, f.ingestion_ts, f.latitude, f.longitude, f.baro_altitude
+FROM position_facts f
+WHERE f.ingestion_ts >= {as_of} - INTERVAL 15 MINUTE
+  AND f.baro_altitude > 0 AND f.baro_altitude < 500 AND NOT f.on_ground
+  AND f.latitude IS NOT NULL AND f.longitude IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM airports a WHERE """ + HAVERSINE_SQL + """ < 50)
+"""

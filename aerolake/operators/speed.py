@@ -47,8 +47,9 @@ def above_speed_threshold(recent: DataFrame, threshold: DataFrame) -> DataFrame:
     return recent.withColumn("p95", p95).where(F.col("velocity") > F.col("p95"))
 
 
-OUTLIER_ORDER = [F.col("ingestion_ts").desc(), F.col("icao24").asc(),
-                 F.col("time_position").asc_nulls_last()]
+def outlier_order() -> list[Column]:
+    """Newest ingestion first, then aircraft, then event time (nulls last)."""
+    return [F.col("ingestion_ts").desc(), F.col("icao24").asc(), F.col("time_position").asc_nulls_last()]
 
 
 def cap_speed_outliers(outliers: DataFrame, k: int = 50) -> DataFrame:
@@ -57,5 +58,20 @@ def cap_speed_outliers(outliers: DataFrame, k: int = 50) -> DataFrame:
     A sort with a limit is planned as a top-k: each partition keeps its own
     ``k`` best rows and only those meet in one task.
     """
-    top = outliers.orderBy(*OUTLIER_ORDER).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*OUTLIER_ORDER)).cast("int"))
+    top = outliers.orderBy(*outlier_order()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*outlier_order())).cast("int"))
+
+
+# Reference SQL (DuckDB).
+SPEED_THRESHOLD_SQL = """
+SELECT count(velocity) AS n_speeds,
+       CASE WHEN count(velocity) > 10 THEN quantile_cont(velocity, 0.95) END AS threshold
+FROM position_facts WHERE ingestion_ts >= {as_of} - INTERVAL 15 MINUTE
+"""
+
+ABOVE_SPEED_THRESHOLD_SQL = """
+WITH recent AS (SELECT * FROM position_facts WHERE ingestion_ts >= {as_of} - INTERVAL 15 MINUTE),
+     t AS (SELECT CASE WHEN count(velocity) > 10 THEN quantile_cont(velocity, 0.95) END AS p95 FROM recent)
+SELECT icao24, callsign, time_position, longitude, latitude, velocity, ingestion_ts, t.p95
+FROM recent, t WHERE velocity > t.p95
+"""

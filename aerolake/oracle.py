@@ -1,7 +1,45 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Reference SQL (DuckDB dialect) stating what queries return, gathered by name.
 
-Each statement reads the input tables as views named after them and is used by
-the tests to check the DataFrame plans.  Filled in alongside the queries.
+The statements live beside the code they describe; each reads the input
+tables as views named after them.  ``{as_of}`` placeholders are filled with
+the run clock as a TIMESTAMPTZ literal.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from aerolake.functions.timefn import as_utc
+from aerolake.operators import dedupe, slices, spatial, speed
+from aerolake.plans import marts, serving
+
+
+def statements() -> dict[str, str]:
+    """Query name to SQL template."""
+    out = {
+        "recent_states": slices.RECENT_STATES_SQL,
+        "states_today": slices.STATES_TODAY_SQL,
+        "located_by_hour": slices.LOCATED_BY_HOUR_SQL,
+        "low_flying_states": slices.LOW_FLYING_STATES_SQL,
+        "dedupe_observations": dedupe.DEDUPE_OBSERVATIONS_SQL,
+        "latest_positions": dedupe.LATEST_POSITIONS_SQL,
+        "near_airports": spatial.NEAR_AIRPORTS_SQL,
+        "far_from_airports": spatial.FAR_FROM_AIRPORTS_SQL,
+        "speed_threshold": speed.SPEED_THRESHOLD_SQL,
+        "above_speed_threshold": speed.ABOVE_SPEED_THRESHOLD_SQL,
+        "mart_flights_current": marts.MART_FLIGHTS_CURRENT_SQL,
+        "mart_airport_traffic_hourly": marts.MART_AIRPORT_TRAFFIC_HOURLY_SQL,
+        "airline_aggregates": marts.AIRLINE_AGGREGATES_SQL,
+        "mart_airline_stats_daily": marts.MART_AIRLINE_STATS_DAILY_SQL,
+        "mart_region_traffic_current": marts.MART_REGION_TRAFFIC_CURRENT_SQL,
+    }
+    out.update(serving.serving_sql())
+    return out
+
+
+def render(template: str, as_of) -> str:
+    literal = "TIMESTAMPTZ '" + as_utc(as_of).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00'"
+    return template.replace("{as_of}", literal)
+
+
+def oracle_sql(as_of) -> dict[str, str]:
+    """Query name to runnable DuckDB SQL at run clock ``as_of``."""
+    return {name: render(sql, as_of) for name, sql in statements().items()}

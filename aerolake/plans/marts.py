@@ -197,3 +197,62 @@ def replay_marts(spark: SparkSession, fact: DataFrame, history: DataFrame, airpo
             rows = stored_anomalies(plans[name]) if name == "mart_flight_anomalies" else plans[name]
             store.upsert(name, rows, run)
         store.commit_run(run, run_at)
+
+
+# Reference SQL (DuckDB) for the marts; {as_of} is a TIMESTAMPTZ literal.
+_RECENT_LATEST = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao24
+    ORDER BY time_position DESC NULLS LAST, ingestion_ts DESC NULLS LAST) AS rn
+  FROM position_facts WHERE ingestion_ts >= {as_of} - INTERVAL 15 MINUTE) WHERE rn = 1
+"""
+
+MART_FLIGHTS_CURRENT_SQL = """
+WITH latest AS (""" + _RECENT_LATEST + """),
+     cur AS (SELECT icao24, origin_country FROM (
+       SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY valid_from DESC) AS rn
+       FROM aircraft_versions WHERE is_current) WHERE rn = 1)
+SELECT coalesce(l.icao24, '') AS icao24, coalesce(l.callsign, '') AS callsign,
+       coalesce(l.airline_code, '') AS airline_code, l.longitude, l.latitude, l.baro_altitude,
+       l.velocity, l.true_track, coalesce(c.origin_country, '') AS origin_country,
+       coalesce(l.region, '') AS region,
+       coalesce(to_timestamp(l.time_position), {as_of}) AS last_seen, {as_of} AS updated_at
+FROM latest l LEFT JOIN cur c USING (icao24)
+"""
+
+MART_AIRPORT_TRAFFIC_HOURLY_SQL = """
+WITH pairs AS (
+  SELECT a.iata, a.name, f.icao24, to_timestamp(f.time_position - f.time_position % 3600) AS hour
+  FROM position_facts f JOIN airports a
+    ON f.latitude BETWEEN a.latitude - 0.5 AND a.latitude + 0.5
+   AND f.longitude BETWEEN a.longitude - 0.5 AND a.longitude + 0.5
+  WHERE f.time_position IS NOT NULL
+    AND 2 * 6371.0 * atan2(sqrt(pow(sin(radians(a.latitude - f.latitude) / 2), 2)
+        + cos(radians(f.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - f.longitude) / 2), 2)),
+        sqrt(1 - pow(sin(radians(a.latitude - f.latitude) / 2), 2)
+        - cos(radians(f.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - f.longitude) / 2), 2))) <= 50)
+SELECT iata AS airport_iata, name AS airport_name, hour, count(DISTINCT icao24) AS unique_aircraft,
+       {as_of} AS updated_at
+FROM pairs GROUP BY iata, name, hour
+"""
+
+AIRLINE_AGGREGATES_SQL = """
+SELECT airline_code, count(DISTINCT icao24) AS flight_count, avg(baro_altitude) AS avg_altitude,
+       avg(velocity) AS avg_speed, count(DISTINCT region) AS countries
+FROM position_facts
+WHERE to_timestamp(time_position) >= date_trunc('day', {as_of}) AND airline_code <> ''
+GROUP BY airline_code
+"""
+
+MART_AIRLINE_STATS_DAILY_SQL = """
+SELECT airline_code, CAST({as_of} AS DATE) AS date, flight_count,
+       round_even(coalesce(avg_altitude, 0) * 10, 0) / 10 AS avg_altitude,
+       round_even(coalesce(avg_speed, 0) * 10, 0) / 10 AS avg_speed,
+       CAST(countries AS INTEGER) AS countries, {as_of} AS updated_at
+FROM (""" + AIRLINE_AGGREGATES_SQL + """)
+"""
+
+MART_REGION_TRAFFIC_CURRENT_SQL = """
+SELECT region, count(DISTINCT icao24) AS aircraft_count, {as_of} AS snapshot_time, {as_of} AS updated_at
+FROM (""" + _RECENT_LATEST + """) GROUP BY region
+"""

@@ -111,3 +111,37 @@ def query_marts(spark: SparkSession, marts: dict[str, DataFrame], sql: str,
 def as_json_rows(rows: DataFrame) -> DataFrame:
     """Each row as one JSON object, nulls kept."""
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+
+
+# Reference SQL (DuckDB) for panels over the marts built in one run (see aerolake.plans.marts).
+def _over(mart_sql: str) -> str:
+    return "(" + mart_sql + ")"
+
+
+def serving_sql() -> dict[str, str]:
+    """Panel SQL composed over the mart SQL; {as_of} is a TIMESTAMPTZ literal."""
+    from aerolake.plans.marts import (MART_AIRLINE_STATS_DAILY_SQL, MART_AIRPORT_TRAFFIC_HOURLY_SQL,
+                                      MART_REGION_TRAFFIC_CURRENT_SQL)
+    airport, region = _over(MART_AIRPORT_TRAFFIC_HOURLY_SQL), _over(MART_REGION_TRAFFIC_CURRENT_SQL)
+    airline = _over(MART_AIRLINE_STATS_DAILY_SQL)
+    return {
+        "hourly_traffic": f"SELECT hour AS time, sum(unique_aircraft)::BIGINT AS value FROM {airport} "
+                          "GROUP BY hour ORDER BY time",
+        "total_aircraft": f"SELECT coalesce(sum(aircraft_count), 0)::BIGINT AS total FROM {region}",
+        "top_airports": f"SELECT airport_iata, airport_name, sum(unique_aircraft)::BIGINT AS aircraft "
+                        f"FROM {airport} WHERE hour >= {{as_of}} - INTERVAL 6 HOUR "
+                        "GROUP BY airport_iata, airport_name ORDER BY aircraft DESC, airport_iata LIMIT 15",
+        "region_ranking": f"SELECT region, aircraft_count, snapshot_time FROM {region} "
+                          "ORDER BY aircraft_count DESC, region",
+        "top_airlines": f"SELECT airline_code, flight_count, round_even(avg_altitude, 0) AS avg_altitude, "
+                        f"round_even(avg_speed, 0) AS avg_speed, countries FROM {airline} "
+                        "ORDER BY flight_count DESC, airline_code LIMIT 20",
+        "top_five_airlines": f"SELECT airline_code, flight_count, round_even(avg_altitude, 0) AS avg_altitude, "
+                             f"round_even(avg_speed, 0) AS avg_speed, countries FROM {airline} "
+                             "ORDER BY flight_count DESC, airline_code LIMIT 5",
+        "busiest_airport": f"SELECT airport_iata, airport_name, hour, unique_aircraft FROM {airport} "
+                           f"WHERE hour = (SELECT max(hour) FROM {airport}) "
+                           "ORDER BY unique_aircraft DESC, airport_iata LIMIT 1",
+        "aircraft_in_region": f"SELECT 'Europe' AS region, coalesce(sum(aircraft_count), 0)::BIGINT AS aircraft "
+                              f"FROM {region} WHERE region = 'Europe'",
+    }
