@@ -141,9 +141,10 @@ def stored_anomalies(observations: DataFrame) -> DataFrame:
         *MART_COLUMNS["mart_flight_anomalies"])
 
 
-def build_marts(fact: DataFrame, history: DataFrame, airports: DataFrame, as_of) -> dict[str, DataFrame]:
+def build_marts(fact: DataFrame, history: DataFrame, airports: DataFrame, as_of,
+                recent: DataFrame | None = None) -> dict[str, DataFrame]:
     """Plans of all five marts from one fact frame; ``mart_flight_anomalies`` keeps its observation columns."""
-    recent = recent_states(fact, as_of)
+    recent = recent_states(fact, as_of) if recent is None else recent
     return {
         "mart_flights_current": mart_flights_current(fact, history, as_of, recent),
         "mart_airport_traffic_hourly": mart_airport_traffic_hourly(fact, airports, as_of),
@@ -155,19 +156,23 @@ def build_marts(fact: DataFrame, history: DataFrame, airports: DataFrame, as_of)
 
 def refresh_marts(spark: SparkSession, fact: DataFrame, history: DataFrame, airports: DataFrame,
                   store: MartStore, as_of) -> DataFrame:
-    """Build the five marts at ``as_of`` from one read of the detail layer and upsert each.
-
-    The fact is read once and persisted (memory, spilling to disk) for the
-    five plans; the run is committed to the store's run log after all marts
-    are written.  Returns ``mart_name, row_count, stored_count``.
+    """Build the five marts at ``as_of`` from one read of each detail slice and upsert each.
+
+    The fact is read once per slice it feeds: the whole history once for the
+    airport mart (four columns, pruned at the scan), today's rows once for the
+    airline mart, and the 15-minute slice once, persisted, for the four marts
+    that share it.  Caching the whole fact instead would hold the entire table
+    in executor memory and disk, which costs more than a pruned scan.  The run
+    is committed to the store's run log after all marts are written.  Returns
+    ``mart_name, row_count, stored_count``.
     """
     as_of = as_utc(as_of)
-    fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
+    recent = recent_states(fact, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     history = history.persist(StorageLevel.MEMORY_AND_DISK)
     run = store.next_run()
     counts = []
     try:
-        for name, plan in build_marts(fact, history, airports, as_of).items():
+        for name, plan in build_marts(fact, history, airports, as_of, recent).items():
             plan = plan.persist(StorageLevel.MEMORY_AND_DISK)
             row_count = plan.count()
             rows = stored_anomalies(plan) if name == "mart_flight_anomalies" else plan
@@ -176,7 +181,7 @@ def refresh_marts(spark: SparkSession, fact: DataFrame, history: DataFrame, airp
             counts.append((name, row_count))
         store.commit_run(run, as_of)
     finally:
-        fact.unpersist()
+        recent.unpersist()
         history.unpersist()
     result = [(name, n, store.read(name).count()) for name, n in counts]
     return spark.createDataFrame(result, "mart_name string, row_count bigint, stored_count bigint")

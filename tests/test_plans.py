@@ -41,7 +41,7 @@ def test_dedupe_limits_before_the_shuffle(spark):
     df = jobs.dedupe_observations(spark, data_dir("sf0.001"))
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text or "AdaptiveSparkPlan" in text
+    assert "WindowGroupLimit" in text
 
 
 def _haversine(lat1, lon1, lat2, lon2):
