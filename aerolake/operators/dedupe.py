@@ -97,3 +97,15 @@ SELECT * EXCLUDE (rn) FROM (
     ORDER BY time_position DESC NULLS LAST, ingestion_ts DESC NULLS LAST) AS rn
   FROM position_facts WHERE ingestion_ts >= {as_of} - INTERVAL 15 MINUTE) WHERE rn = 1
 """
+
+AIRLINE_CODE_SQL = ("CASE WHEN regexp_matches(regexp_replace(callsign, "
+                    "'^[\\s\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+|[\\s\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+$', '', 'g'), "
+                    "'^\\p{L}{3}') THEN upper(substr(regexp_replace(callsign, "
+                    "'^[\\s\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+', '', 'g'), 1, 3)) ELSE '' END")
+
+LATEST_ATTRIBUTES_SQL = """
+SELECT icao24, callsign, origin_country, """ + AIRLINE_CODE_SQL + """ AS airline_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao24
+    ORDER BY ingestion_ts DESC NULLS LAST, time_position DESC NULLS LAST, last_contact DESC NULLS LAST) AS r2
+  FROM (""" + DEDUPE_OBSERVATIONS_SQL + """)) WHERE r2 = 1
+"""

@@ -83,3 +83,22 @@ def merge_aircraft_dim(history: DataFrame, latest: DataFrame, as_of) -> DataFram
 def close_and_reopen(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
     """Only the rows a merge writes anew: closed versions and the versions that replace or start them."""
     return _merged_rows(history, latest, as_of).where("_written").select(*HISTORY_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the latest staged attributes (see aerolake.operators.dedupe).
+def _latest_sql() -> str:
+    from aerolake.operators.dedupe import LATEST_ATTRIBUTES_SQL
+    return LATEST_ATTRIBUTES_SQL
+
+
+def new_aircraft_sql() -> str:
+    return ("SELECT * FROM (" + _latest_sql() + ") l WHERE NOT EXISTS "
+            "(SELECT 1 FROM aircraft_versions v WHERE v.is_current AND v.icao24 = l.icao24)")
+
+
+def changed_aircraft_sql() -> str:
+    return ("SELECT v.icao24, v.callsign AS old_callsign, l.callsign AS new_callsign, "
+            "v.origin_country AS old_origin_country, l.origin_country AS new_origin_country "
+            "FROM aircraft_versions v JOIN (" + _latest_sql() + ") l USING (icao24) "
+            "WHERE v.is_current AND (v.callsign IS DISTINCT FROM l.callsign "
+            "OR v.origin_country IS DISTINCT FROM l.origin_country)")

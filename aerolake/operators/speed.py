@@ -75,3 +75,9 @@ WITH recent AS (SELECT * FROM position_facts WHERE ingestion_ts >= {as_of} - INT
 SELECT icao24, callsign, time_position, longitude, latitude, velocity, ingestion_ts, t.p95
 FROM recent, t WHERE velocity > t.p95
 """
+
+CAP_SPEED_OUTLIERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ingestion_ts DESC, icao24, time_position NULLS LAST) AS INTEGER) AS rank, *
+FROM (""" + ABOVE_SPEED_THRESHOLD_SQL + """)
+ORDER BY ingestion_ts DESC, icao24, time_position NULLS LAST LIMIT 50
+"""

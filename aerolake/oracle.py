@@ -8,7 +8,7 @@ the run clock as a TIMESTAMPTZ literal.
 from __future__ import annotations
 
 from aerolake.functions.timefn import as_utc
-from aerolake.operators import dedupe, slices, spatial, speed
+from aerolake.operators import dedupe, history, slices, spatial, speed
 from aerolake.plans import marts, serving
 
 
@@ -30,6 +30,12 @@ def statements() -> dict[str, str]:
         "airline_aggregates": marts.AIRLINE_AGGREGATES_SQL,
         "mart_airline_stats_daily": marts.MART_AIRLINE_STATS_DAILY_SQL,
         "mart_region_traffic_current": marts.MART_REGION_TRAFFIC_CURRENT_SQL,
+        "latest_attributes": dedupe.LATEST_ATTRIBUTES_SQL,
+        "new_aircraft": history.new_aircraft_sql(),
+        "changed_aircraft": history.changed_aircraft_sql(),
+        "cap_speed_outliers": speed.CAP_SPEED_OUTLIERS_SQL,
+        "with_origin_country": marts.WITH_ORIGIN_COUNTRY_SQL,
+        "airport_traffic_true_circle": marts.AIRPORT_TRAFFIC_TRUE_CIRCLE_SQL,
     }
     out.update(serving.serving_sql())
     return out

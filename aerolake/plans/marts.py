@@ -261,3 +261,23 @@ MART_REGION_TRAFFIC_CURRENT_SQL = """
 SELECT region, count(DISTINCT icao24) AS aircraft_count, {as_of} AS snapshot_time, {as_of} AS updated_at
 FROM (""" + _RECENT_LATEST + """) GROUP BY region
 """
+
+WITH_ORIGIN_COUNTRY_SQL = """
+SELECT l.icao24, l.time_position, c.origin_country
+FROM (""" + _RECENT_LATEST + """) l LEFT JOIN (SELECT icao24, origin_country FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY valid_from DESC) AS rn
+  FROM aircraft_versions WHERE is_current) WHERE rn = 1) c USING (icao24)
+"""
+
+AIRPORT_TRAFFIC_TRUE_CIRCLE_SQL = """
+WITH pairs AS (
+  SELECT a.iata, a.name, f.icao24, to_timestamp(f.time_position - f.time_position % 3600) AS hour
+  FROM position_facts f JOIN airports a
+    ON 2 * 6371.0 * atan2(sqrt(pow(sin(radians(a.latitude - f.latitude) / 2), 2)
+        + cos(radians(f.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - f.longitude) / 2), 2)),
+        sqrt(1 - pow(sin(radians(a.latitude - f.latitude) / 2), 2)
+        - cos(radians(f.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - f.longitude) / 2), 2))) <= 50
+  WHERE f.time_position IS NOT NULL AND f.latitude IS NOT NULL AND f.longitude IS NOT NULL)
+SELECT iata AS airport_iata, name AS airport_name, hour, count(DISTINCT icao24) AS unique_aircraft
+FROM pairs GROUP BY iata, name, hour
+"""
