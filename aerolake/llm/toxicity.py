@@ -54,8 +54,8 @@ def _sentences(text: str) -> list[tuple[int, int, list[str]]]:
     return [(m.start(), m.end(), _WORD.findall(m.group().lower())) for m in _SENTENCE.finditer(text)]
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, bound: int = 5000, max_chars: int = 50_000,
-                   features: int = 2000, rounds: int = 150) -> ToxicityModel | None:
+def train_toxicity(documents: DataFrame, labels: DataFrame, bound: int = 6000, max_chars: int = 50_000,
+                   features: int = 2000, rounds: int = 250) -> ToxicityModel | None:
     """Fit to ``labels.toxic`` on a sample of ``bound`` labelled texts of up to ``max_chars`` characters.
 
     The held-out fifth of ids is left out.  The model keeps the ``features`` words and word
