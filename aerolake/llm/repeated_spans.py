@@ -35,7 +35,6 @@ RUN_LENGTHS = (SPAN_BYTES - GRAM_BYTES + 1, 17, 1)
 
 _STEP = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
-_RUN = "struct<gram:int,start:int,length:int>"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,6 +65,16 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in found)
 
 
+def _packed(gram: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A run as one number: it starts up to 136 bytes before its gram and has up to 137 strings."""
+    return gram.astype(np.int64) << 16 | (gram - start).astype(np.int64) << 8 | length.astype(np.int64)
+
+
+def _unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    gram = run >> 16
+    return gram, gram - (run >> 8 & 255), run & 255
+
+
 def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
 
@@ -76,9 +85,9 @@ def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text in zip(batch.column(0).to_numpy(), batch.column(1)):
             bucket, *places = runs(text_bytes(text))
             if len(bucket):
-                parts.append((bucket.view(np.int64), np.full(len(bucket), key), *(x.astype(np.int32) for x in places)))
+                parts.append((bucket.view(np.int64), np.full(len(bucket), key), _packed(*places)))
         if parts:
-            yield _batch(dict(zip(("bucket", "key", "gram", "start", "length"), map(np.concatenate, zip(*parts)))))
+            yield _batch(dict(zip(("bucket", "key", "run"), map(np.concatenate, zip(*parts)))))
 
 
 def _split(longest: int):
@@ -88,8 +97,7 @@ def _split(longest: int):
         for batch in batches:
             parts = []
             for key, text, listed in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
-                listed = listed.values
-                gram, start, length = (listed.field(k).to_numpy().astype(np.int64) for k in ("gram", "start", "length"))
+                gram, start, length = _unpacked(listed.values.to_numpy())
                 sums = prefix_sums(text_bytes(text))
                 # Distance of the first string from its gram, and the grid cell it lies in.
                 first, last = gram - start, gram - start - length + 1
@@ -104,10 +112,9 @@ def _split(longest: int):
                     if longest < RUN_LENGTHS[0] else substring_hashes(sums, gram[of], gram[of] + GRAM_BYTES)
                 whole = substring_hashes(sums, begin, end + SPAN_BYTES) + far.astype(np.uint64)
                 parts.append((core.view(np.int64) + cell, whole.view(np.int64), np.full(len(of), key),
-                              gram[of].astype(np.int32), begin.astype(np.int32), (end - begin + 1).astype(np.int32)))
+                              _packed(gram[of], begin, end - begin + 1)))
             if parts:
-                yield _batch(dict(zip(("bucket", "whole", "key", "gram", "start", "length"),
-                                      map(np.concatenate, zip(*parts)))))
+                yield _batch(dict(zip(("bucket", "whole", "key", "run"), map(np.concatenate, zip(*parts)))))
     return apply
 
 
@@ -119,9 +126,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text_bytes(text)
             covered = np.zeros(len(data) + 1, dtype=np.int32)
             if listed.is_valid:
-                start = listed.values.field("start").to_numpy()
+                _, start, length = _unpacked(listed.values.to_numpy())
                 np.add.at(covered, start, 1)
-                np.add.at(covered, start + listed.values.field("length").to_numpy() - 1 + SPAN_BYTES, -1)
+                np.add.at(covered, start + length - 1 + SPAN_BYTES, -1)
             gone = np.cumsum(covered)[:-1] > 0
             kept = data[~gone].tobytes()
             rows.append((int(gone.sum()), int((np.diff(np.concatenate(([0], gone.view(np.int8)))) == 1).sum()),
@@ -146,10 +153,10 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     keyed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "key", F.xxhash64("doc_id", "text"))
     first = keyed.where(F.octet_length("text") >= SPAN_BYTES).select("key", "text").mapInArrow(
-        _runs_of, "bucket long, key long, gram int, start int, length int")
+        _runs_of, "bucket long, key long, run long")
     shared = first.groupBy("bucket").count().where("count > 1").select("bucket")
     listed = (first.join(shared, "bucket").groupBy("key")
-              .agg(F.collect_set(F.struct("gram", "start", "length")).alias("runs")))
+              .agg(F.collect_set("run").alias("runs")))
 
     # Texts without a shared gram are settled in this one pass; only the others are kept at hand.
     settled = stored(keyed.join(listed, "key", "left").select(
@@ -161,19 +168,18 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
 
     open_runs, repeated = settled.where("key is not null").select("key", "text", "runs"), []
     for longest in RUN_LENGTHS:
-        pieces = stored(open_runs.mapInArrow(
-            _split(longest), "bucket long, whole long, key long, gram int, start int, length int"), "runs")
-        equal = pieces.groupBy("bucket", "whole").agg(
-            F.count("*").alias("n"), F.min(F.struct("key", "gram", "start", "length")).alias("one"))
-        repeated.append(pieces.join(equal.where("n > 1").select("bucket", "whole"), ["bucket", "whole"])
-                        .select("key", "start", "length"))
-        # Buckets that hold different runs: one of each kind is split further.
-        mixed = equal.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1")
-        left = (equal.join(mixed, "bucket").select("one.*").groupBy("key")
-                .agg(F.collect_set(F.struct("gram", "start", "length")).alias("runs")))
-        open_runs = texts.dropDuplicates(["key"]).join(left, "key")
-    found = repeated[0].union(repeated[1]).union(repeated[2]).groupBy("key").agg(
-        F.collect_set(F.struct("start", "length")).alias("found"))
+        pieces = stored(open_runs.mapInArrow(_split(longest), "bucket long, whole long, key long, run long"), "runs")
+        kinds = pieces.groupBy("bucket", "whole").agg(F.count("*").alias("n"), F.min("key").alias("one"))
+        # Buckets that hold different runs are refined; one text of each kind stands for the others.
+        mixed = kinds.groupBy("bucket").agg((F.count("*") > 1).alias("mixed"))
+        kinds = kinds.join(mixed, "bucket").where("n > 1 or mixed")
+        judged = stored(pieces.join(kinds, ["bucket", "whole"]).where("n > 1 or key = one").select(
+            "key", "run", (F.col("n") > 1).alias("repeated"), (F.col("mixed") & (F.col("key") == F.col("one"))).alias("open")),
+            "runs")
+        repeated.append(judged.where("repeated").select("key", "run"))
+        left = judged.where("open").groupBy("key").agg(F.collect_set("run").alias("runs"))
+        open_runs = texts.join(left, "key")
+    found = repeated[0].union(repeated[1]).union(repeated[2]).groupBy("key").agg(F.collect_set("run").alias("found"))
 
     cut = (settled.where("key is not null").select("doc_id", "key", "text").join(found, "key", "left")
            .select("doc_id", "text", "found")
