@@ -162,7 +162,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     pairs = stored(pairs, "pairs")
 
     wanted = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
-    wanted_texts = stored(texts.join(wanted, "text_id", "left_semi").groupBy("text_id")
+    # The ids grow with the corpus, so they are never broadcast, however few they are at first.
+    wanted_texts = stored(texts.join(wanted.hint("merge"), "text_id", "left_semi").groupBy("text_id")
                           .agg(F.first("text").alias("text")), "texts")
     first, second = (wanted_texts.select(F.col("text_id").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
     links = pairs.join(first, "a").join(second, "b").select("a", "a_text", "b", "b_text").mapInPandas(
@@ -182,10 +183,8 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Of rows that repeat this id with the same text one stays.  Blank and null texts stay.
     """
-    classes = near_duplicate_classes(documents).where("doc_id <=> class_id and text_id is not null")
-    kept = classes.select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id")).distinct()
-    keyed = documents.withColumn("_text_id", _text_id())
-    rest = keyed.where("_text_id is null").drop("_text_id")
-    match = keyed["doc_id"].eqNullSafe(kept["_doc_id"]) & (keyed["_text_id"] == kept["_text_id"])
-    return (keyed.join(kept, match, "left_semi").dropDuplicates(["doc_id", "_text_id"])
-            .drop("_text_id").unionByName(rest))
+    row = F.xxhash64("doc_id", "text_id").alias("_row")
+    kept = near_duplicate_classes(documents).where("doc_id <=> class_id and text_id is not null").select(row).distinct()
+    keyed = documents.withColumn("text_id", _text_id()).select(*documents.columns, "text_id", row)
+    rest = keyed.where("text_id is null").select(*documents.columns)
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns).unionByName(rest)
