@@ -15,7 +15,7 @@ from aerolake.llm.common import stored
 
 BLOCK_ROWS = 20
 SLOTS = 1000
-SHARD_ROWS = 20_000
+SHARD_ROWS = 2000
 
 
 def _let(value: Column, use) -> Column:
