@@ -1,24 +1,22 @@
 """The run clock: one UTC instant per run, in place of repeated wall-clock reads.
 
 Every job takes ``as_of`` explicitly.  The table-level entry points in
-``aerolake.jobs`` resolve a missing ``as_of`` from the session setting
-``spark.aerolake.asOf`` (ISO-8601), and otherwise from the refresh schedule:
-the detail and mart refreshes run every five minutes, so a run that follows the
-stored positions is stamped with the first schedule tick after the newest
-stored ingestion time.
+``aerolake.jobs`` take it from the session setting ``spark.aerolake.asOf`` (ISO-8601), from
+:func:`pin`, or else from the refresh schedule: the next five-minute tick of the wall clock.  It is
+never guessed from the data, so a late or early row moves no window.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from aerolake.functions.timefn import UTC, as_utc
 
 AS_OF_SETTING = "spark.aerolake.asOf"
 SCHEDULE = dt.timedelta(minutes=5)
+_pinned: dt.datetime | None = None
 
 
 def next_tick(instant: dt.datetime, every: dt.timedelta = SCHEDULE) -> dt.datetime:
@@ -31,16 +29,15 @@ def next_tick(instant: dt.datetime, every: dt.timedelta = SCHEDULE) -> dt.dateti
     return epoch + dt.timedelta(seconds=ticks * step)
 
 
-def run_clock(spark: SparkSession, fact: DataFrame | None = None, as_of=None) -> dt.datetime:
-    """Resolve the run's ``as_of``: argument, then session setting, then the schedule tick."""
-    if as_of is not None:
-        return as_utc(as_of)
-    configured = spark.conf.get(AS_OF_SETTING, None)
+def pin(as_of) -> None:
+    """Give every later run of this process that names no clock the instant ``as_of``."""
+    global _pinned
+    _pinned = as_utc(as_of)
+
+
+def run_clock(spark: SparkSession, as_of=None) -> dt.datetime:
+    """The run's instant: the argument, the session setting, the pinned one, or the next schedule tick."""
+    configured = as_of or spark.conf.get(AS_OF_SETTING, None)
     if configured:
         return as_utc(configured)
-    if fact is None:
-        return next_tick(dt.datetime.now(UTC))
-    newest = fact.agg(F.unix_micros(F.max("ingestion_ts")).alias("m")).first()["m"]
-    if newest is None:
-        return next_tick(dt.datetime.now(UTC))
-    return next_tick(dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=newest))
+    return _pinned or next_tick(dt.datetime.now(UTC))

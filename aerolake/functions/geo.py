@@ -44,18 +44,3 @@ def region_of(lat: Column, lon: Column, boxes=REGION_BOXES) -> Column:
         cond = lat.between(lat_lo, lat_hi) & lon.between(lon_lo, lon_hi)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit(OTHER_REGION))
-
-
-def circle_half_width_deg(lat_deg: float, radius_km: float,
-                          earth_radius_km: float = EARTH_RADIUS_KM) -> tuple[float, float | None]:
-    """Latitude and longitude half-extent, in degrees, of a circle around a point.
-
-    Returns ``(dlat, dlon)``; ``dlon`` is None when the circle reaches a pole,
-    in which case it spans every longitude.
-    """
-    delta = radius_km / earth_radius_km
-    dlat = math.degrees(delta)
-    cos_lat = math.cos(math.radians(lat_deg))
-    if cos_lat <= math.sin(delta) or abs(lat_deg) + dlat >= 90.0:
-        return dlat, None
-    return dlat, math.degrees(math.asin(math.sin(delta) / cos_lat))

@@ -45,10 +45,6 @@ def floor_hour(ts: Column) -> Column:
     return floor_seconds(ts, 3600)
 
 
-def floor_day(ts: Column) -> Column:
-    return floor_seconds(ts, 86400)
-
-
 def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
@@ -64,7 +60,3 @@ def yyyymm(value: Column, is_date: bool = False) -> Column:
     """Month key such as 202506 of a timestamp (UTC) or a date; partitions the monthly marts."""
     day = value if is_date else utc_date(value)
     return (F.year(day) * 100 + F.month(day)).cast("int")
-
-
-def truncate_to_second(ts: Column) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(ts))

@@ -26,7 +26,7 @@ from aerolake.session import apply_engine_conf, new_work_folder
 from aerolake.sources import messages, payloads, tables
 from aerolake.sources.staging import clean_staging as clean_raw_staging
 from aerolake.sources.staging import scan_staging, typed_staging, write_staging
-from aerolake.sources.store import FactTable, HistoryTable, MartStore
+from aerolake.sources.store import CompactedMart, FactTable, HistoryTable, MartStore
 
 ANOMALY_COLUMNS = MART_COLUMNS["mart_flight_anomalies"]
 
@@ -38,7 +38,7 @@ def _setup(spark: SparkSession) -> None:
 def _fact_and_clock(spark: SparkSession, root: str):
     _setup(spark)
     fact = tables.facts(spark, root)
-    return fact, clock.run_clock(spark, fact)
+    return fact, clock.run_clock(spark)
 
 
 def _recent(spark, root):
@@ -213,10 +213,12 @@ def unseen_facts(spark: SparkSession, root: str) -> DataFrame:
 def append_facts(spark: SparkSession, root: str) -> DataFrame:
     """The fact after an insert-if-absent load of staging, appended by event date."""
     _setup(spark)
-    observations, _ = detail.staged_observations(tables.staged(spark, root))
+    staged = tables.staged(spark, root)
+    observations, _ = detail.staged_observations(staged)
     table = FactTable(spark, new_work_folder(spark, "fact") + "/position_facts",
                       base=tables.facts(spark, root))
-    table.append(fact_ops.unseen_facts(observations, table.read(with_event_date=True)))
+    dates = fact_ops.event_dates(clean_raw_staging(staged)[0])
+    table.append(fact_ops.unseen_facts(observations, table.read(with_event_date=True), dates))
     return table.read()
 
 
@@ -420,7 +422,8 @@ def anomaly_count(spark: SparkSession, root: str) -> DataFrame:
 
 def top_airports(spark: SparkSession, root: str) -> DataFrame:
     """Panel: the fifteen busiest airports of the last six hours."""
-    mart, as_of = _stored_airport_mart(spark, root)
+    fact, _, airports, as_of = _detail(spark, root)
+    mart = marts.mart_airport_traffic_hourly(fact, airports, as_of, since=as_of - dt.timedelta(hours=6))
     return serving.top_airports(mart, as_of)
 
 
@@ -475,6 +478,23 @@ def compare_airlines(spark: SparkSession, root: str, names: list[str] | None = N
     return serving.compare_airlines(mart, airlines, names, as_of)
 
 
+def query_marts(spark: SparkSession, root: str, sql: str = serving.FLIGHT_CONTEXT) -> DataFrame:
+    """Any read-only statement over the five stored marts; without one, the context of current flights."""
+    fact, hist, airports, as_of = _detail(spark, root)
+    store = MartStore(spark, new_work_folder(spark, "marts"))
+    marts.refresh_marts(spark, fact, hist, airports, store, as_of)
+    return serving.query_marts(spark, {name: store.read(name) for name in MART_COLUMNS}, sql)
+
+
+def compact_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored versions of the current-flights mart rewritten to one row per aircraft."""
+    _setup(spark)
+    versions = spark.read.parquet(tables.table_path(root, "flight_mart_versions"))
+    mart = CompactedMart(spark, new_work_folder(spark, "compacted"), versions)
+    mart.compact(["icao24"], clock.run_clock(spark))
+    return mart.read()
+
+
 # ---- streams (run to completion over what is available) ---------------------------
 
 def stream_to_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -485,8 +505,7 @@ def stream_to_staging(spark: SparkSession, root: str) -> DataFrame:
     from aerolake.streaming.staging_stream import stream_to_staging as start
     _setup(spark)
     work = new_work_folder(spark, "stream-staging")
-    source = stream_sources.table_stream(spark, root, MESSAGE_SCHEMA, "feed_messages.parquet",
-                                         max_files_per_trigger=1)
+    source = stream_sources.table_stream(spark, tables.table_path(root, "feed_messages"), MESSAGE_SCHEMA)
     start(source, f"{work}/staging", f"{work}/quarantine", f"{work}/checkpoint",
           trigger={"availableNow": True}).awaitTermination()
     from aerolake.schemas import RAW_STAGING_SCHEMA
@@ -505,7 +524,7 @@ def stream_airport_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
     _setup(spark)
     work = new_work_folder(spark, "stream-traffic")
     store = MartStore(spark, f"{work}/marts")
-    source = stream_sources.table_stream(spark, root, RAW_STAGING_SCHEMA, "staged_states.parquet")
+    source = stream_sources.table_stream(spark, tables.table_path(root, "staged_states"), RAW_STAGING_SCHEMA)
     stream_airport_traffic(source, tables.airports(spark, root), store, f"{work}/checkpoint",
                            trigger={"availableNow": True}).awaitTermination()
     return store.read(TRAFFIC_MART).drop("updated_at")
@@ -519,8 +538,8 @@ def stream_current_flights(spark: SparkSession, root: str) -> DataFrame:
     from aerolake.streaming.marts_stream import stream_current_flights as start
     _, as_of = _fact_and_clock(spark, root)
     work = new_work_folder(spark, "stream-current")
-    view = CurrentFlightsView(spark, f"{work}/view")
-    source = stream_sources.table_stream(spark, root, FACT_SCHEMA, "position_facts.parquet")
-    start(source, tables.history(spark, root), view, f"{work}/checkpoint", clock=lambda: as_of,
+    view = CurrentFlightsView(spark, f"{work}/view", tables.history(spark, root))
+    source = stream_sources.table_stream(spark, tables.table_path(root, "position_facts"), FACT_SCHEMA)
+    start(source, view, f"{work}/checkpoint", clock=lambda: as_of,
           trigger={"availableNow": True}).awaitTermination()
-    return view.read()
+    return view.read(as_of)

@@ -4,7 +4,7 @@ The fact is keyed by ``(icao24, time_position)``.  A stored row is never
 updated.  Rows without an event time cannot be matched on it, so for those the
 ingestion time joins the key: a replay adds nothing, while newer reports still
 arrive.  The fact is stored partitioned by event date, and the membership test
-first narrows the stored side to the dates the incoming rows carry, so a
+names the dates that the incoming rows carry, so a
 refresh reads a few date partitions of the fact rather than all of it.
 """
 
@@ -47,33 +47,25 @@ def _match_key(df: DataFrame) -> DataFrame:
                          F.when(F.col("time_position").isNull(), F.col("ingestion_ts")))
 
 
-def stored_keys_for(incoming: DataFrame, fact: DataFrame) -> DataFrame:
-    """The stored keys that could match ``incoming``.
+def event_dates(clean_staging: DataFrame) -> list:
+    """The UTC event dates that staged rows carry: a short list, null left out."""
+    dates = event_date(clean_staging.select("time_position")).select(EVENT_DATE).distinct()
+    return sorted(r[0] for r in dates.collect() if r[0] is not None)
 
-    On a fact partitioned by event date, the stored side is narrowed to the
-    dates present in ``incoming`` (dynamic partition pruning turns the semi
-    join into a partition filter), plus the rows without an event time.
-    """
-    if EVENT_DATE not in fact.columns:
-        return fact
-    dates = incoming.select(EVENT_DATE).where(F.col(EVENT_DATE).isNotNull()).distinct()
-    dated = fact.join(dates, EVENT_DATE, "left_semi")
-    undated = fact.where(F.col(EVENT_DATE).isNull())
-    return dated.unionByName(undated)
 
+def unseen_facts(incoming: DataFrame, fact: DataFrame, dates: list | None = None) -> DataFrame:
+    """Incoming fact rows whose key is not stored yet.
 
-def unseen_facts(incoming: DataFrame, fact: DataFrame) -> DataFrame:
-    """Incoming fact rows whose key is not stored yet."""
+    ``dates`` (see :func:`event_dates`) names the event dates that ``incoming`` can hold.  On a fact
+    partitioned by event date, only those folders are then read, and the rows without a date.
+    """
+    if dates is not None and EVENT_DATE in fact.columns:
+        fact = fact.where(F.col(EVENT_DATE).isin(dates) | F.col(EVENT_DATE).isNull())
     incoming = _match_key(event_date(project_fact(incoming)))
-    stored = _match_key(stored_keys_for(incoming, fact)).select(
+    stored = _match_key(fact).select(
         "icao24", "time_position", "_null_tp_ingested")
     i, s = incoming.alias("i"), stored.alias("s")
     cond = ((F.col("i.icao24") == F.col("s.icao24"))
             & F.col("i.time_position").eqNullSafe(F.col("s.time_position"))
             & F.col("i._null_tp_ingested").eqNullSafe(F.col("s._null_tp_ingested")))
     return i.join(s, cond, "left_anti").select(*[F.col(f"i.{c}") for c in FACT_COLUMNS])
-
-
-def append_facts(fact: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The fact after an insert-if-absent load: stored rows unchanged plus the unseen rows."""
-    return fact.select(*FACT_COLUMNS).unionByName(unseen.select(*FACT_COLUMNS))

@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from aerolake.functions.geo import EARTH_RADIUS_KM, haversine_km
 
 CELL_DEG = 1.0
-# Upper bound on airport-cell rows that may be broadcast (a few MB).
-BROADCAST_CELL_ROWS = 2_000_000
 _MARGIN_DEG = 1e-3
 
 
@@ -72,11 +70,6 @@ def airport_cells(airports: DataFrame, radius_km: float = 50.0, box_deg: float |
     return cells
 
 
-def _sized(cells: DataFrame) -> DataFrame:
-    """Broadcast the airport cells only when their row count is known to be small."""
-    return F.broadcast(cells) if cells.count() <= BROADCAST_CELL_ROWS else cells
-
-
 def _with_cell(positions: DataFrame, wrap: bool) -> DataFrame:
     lon_cell = _lon_cell(F.col("longitude")) if wrap else F.floor(F.col("longitude") / CELL_DEG).cast("int")
     return positions.withColumns({"cell_lat": _lat_cell(F.col("latitude")), "cell_lon": lon_cell})
@@ -89,7 +82,7 @@ def near_airports(positions: DataFrame, airports: DataFrame, radius_km: float =
     Positions need both coordinates; a position can pair with several
     airports.  Adds ``airport_iata``, ``airport_name`` and ``distance_km``.
     """
-    cells = _sized(airport_cells(airports, radius_km, box_deg))
+    cells = airport_cells(airports, radius_km, box_deg)
     located = _with_cell(positions.where(F.col("latitude").isNotNull()
                                          & F.col("longitude").isNotNull()), wrap=box_deg is None)
     pairs = located.join(cells, ["cell_lat", "cell_lon"], "inner")
@@ -110,7 +103,7 @@ def far_from_airports(positions: DataFrame, airports: DataFrame, radius_km: floa
     A left anti join on the grid cell with the distance as join condition; with
     no airports every position passes.
     """
-    cells = _sized(airport_cells(airports, radius_km, box_deg=None))
+    cells = airport_cells(airports, radius_km, box_deg=None)
     located = _with_cell(positions, wrap=True)
     p, c = located.alias("p"), cells.alias("c")
     cond = ((F.col("p.cell_lat") == F.col("c.cell_lat")) & (F.col("p.cell_lon") == F.col("c.cell_lon"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.timefn import as_utc, ts_lit
 from aerolake.operators.dedupe import dedupe_observations, latest_attributes
-from aerolake.operators.facts import enrich, unseen_facts
+from aerolake.operators.facts import enrich, event_dates, unseen_facts
 from aerolake.operators.history import merge_aircraft_dim
 from aerolake.sources.staging import clean_staging
 from aerolake.sources.store import FactTable, HistoryTable
@@ -34,14 +33,12 @@ def refresh_detail(spark: SparkSession, raw_staging: DataFrame, history: History
     as_of = as_utc(as_of)
     observations, rejected = staged_observations(raw_staging)
     if quarantine_path:
-        rejected.write.mode("append").parquet(quarantine_path)
-    observations = observations.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged = merge_aircraft_dim(history.read(), latest_attributes(observations), as_of)
-        fact.append(unseen_facts(observations, fact.read(with_event_date=True)))
-        history.write(merged, as_of)
-    finally:
-        observations.unpersist()
+        # One folder per run clock, so a rerun replaces its own rejects.
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/as_of={as_of:%Y%m%dT%H%M%S%f}")
+    merged = merge_aircraft_dim(history.read(), latest_attributes(observations), as_of)
+    dates = event_dates(clean_staging(raw_staging)[0])
+    fact.append(unseen_facts(observations, fact.read(with_event_date=True), dates))
+    history.write(merged, as_of)
     counts = [("aircraft_versions", history.read().count()), ("position_facts", fact.read().count())]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

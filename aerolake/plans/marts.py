@@ -6,6 +6,8 @@ Each mart is a lazy plan over the fact (and history or airports); see
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +59,20 @@ def mart_flights_current(fact: DataFrame, history: DataFrame, as_of,
 
 
 def airport_traffic(fact: DataFrame, airports: DataFrame, as_of, radius_km: float = 50.0,
-                    box_deg: float | None = 0.5) -> DataFrame:
-    """Distinct aircraft near each airport per UTC event hour, over all stored history."""
+                    box_deg: float | None = 0.5, since=None) -> DataFrame:
+    """Distinct aircraft near each airport per UTC event hour, over all stored history.
+
+    With ``since`` only hours that start at or after it, a bound that reaches the scan of the fact.
+    """
+    if since is not None:
+        fact = fact.where(F.col("time_position") >= math.ceil(as_utc(since).timestamp() / 3600) * 3600)
     pairs = near_airports(located_by_hour(fact).where(F.col("time_position").isNotNull()),
                           airports, radius_km, box_deg)
     return aircraft_per_airport_hour(pairs).withColumn("updated_at", ts_lit(as_of))
 
 
-def mart_airport_traffic_hourly(fact: DataFrame, airports: DataFrame, as_of) -> DataFrame:
-    return airport_traffic(fact, airports, as_of).select(*MART_COLUMNS["mart_airport_traffic_hourly"])
+def mart_airport_traffic_hourly(fact: DataFrame, airports: DataFrame, as_of, since=None) -> DataFrame:
+    return airport_traffic(fact, airports, as_of, since=since).select(*MART_COLUMNS["mart_airport_traffic_hourly"])
 
 
 def mart_airline_stats_daily(fact: DataFrame, as_of) -> DataFrame:

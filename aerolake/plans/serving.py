@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from aerolake.functions.numeric import round_half_even
 from aerolake.functions.timefn import as_utc, ts_lit, utc_date
 
-MAX_ROWS = 500
+# How busy each current flight's airline and region are, and how often it was flagged.
+FLIGHT_CONTEXT = """
+SELECT f.icao24, f.callsign, f.airline_code, f.region, a.flight_count AS airline_aircraft,
+       r.aircraft_count AS region_aircraft, coalesce(n.anomalies, 0) AS anomalies
+FROM mart_flights_current f
+LEFT JOIN mart_airline_stats_daily a ON a.airline_code = f.airline_code AND a.date = to_date(f.updated_at)
+LEFT JOIN mart_region_traffic_current r ON r.region = f.region
+LEFT JOIN (SELECT icao24, count(*) AS anomalies FROM mart_flight_anomalies GROUP BY icao24) n
+  ON n.icao24 = f.icao24
+"""
 
 
 def hourly_traffic(airport_mart: DataFrame) -> DataFrame:
@@ -71,9 +80,7 @@ def anomaly_feed(anomaly_mart: DataFrame, as_of, hours: int = 24, k: int = 50) -
 
 def busiest_airport(airport_mart: DataFrame) -> DataFrame:
     """The airport with the most distinct aircraft in the latest stored hour (ties by code)."""
-    latest = airport_mart.agg(F.max("hour").alias("hour"))
-    return (airport_mart.join(latest, "hour", "left_semi")
-            .orderBy(F.col("unique_aircraft").desc(), F.col("airport_iata").asc()).limit(1)
+    return (airport_mart.orderBy(F.col("hour").desc(), F.col("unique_aircraft").desc(), F.col("airport_iata").asc()).limit(1)
             .select("airport_iata", "airport_name", "hour", "unique_aircraft"))
 
 
@@ -88,13 +95,12 @@ def compare_airlines(airline_mart: DataFrame, airlines: DataFrame, names: list[s
     """Today's figures of the airlines named (by exact airline name)."""
     named = airlines.where(F.col("airline_name").isin(list(names)))
     today = airline_mart.where(F.col("date") == utc_date(ts_lit(as_of)))
-    return (today.join(F.broadcast(named), today["airline_code"] == named["icao_code"], "inner")
+    return (today.join(named, today["airline_code"] == named["icao_code"], "inner")
             .select("airline_name", "airline_code", "flight_count", "avg_speed", "avg_altitude"))
 
 
-def query_marts(spark: SparkSession, marts: dict[str, DataFrame], sql: str,
-                max_rows: int = MAX_ROWS) -> DataFrame:
-    """Run an ad-hoc read-only query over the stored marts and keep at most ``max_rows`` rows.
+def query_marts(spark: SparkSession, marts: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Run an ad-hoc read-only query over the stored marts; all of its rows.
 
     The text is defined as a temporary view first: Spark's parser accepts only
     a query there, so statements that write or drop (``DROP TABLE``,
@@ -105,12 +111,7 @@ def query_marts(spark: SparkSession, marts: dict[str, DataFrame], sql: str,
         df.createOrReplaceTempView(name)
     view = "aerolake_adhoc_query"
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql}")
-    return spark.table(view).limit(max_rows)
-
-
-def as_json_rows(rows: DataFrame) -> DataFrame:
-    """Each row as one JSON object, nulls kept."""
-    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+    return spark.table(view)
 
 
 # Reference SQL (DuckDB) for panels over the marts built in one run (see aerolake.plans.marts).

@@ -12,7 +12,7 @@ from aerolake.schemas import AIRLINE_SCHEMA, AIRPORT_SCHEMA
 def read_lookup(spark: SparkSession, path: str, schema, missing_ok: bool = False) -> DataFrame:
     """Read a lookup with a fixed schema; CSV files must have a header row.
 
-    With ``missing_ok`` an absent file is an empty lookup (no airports means
+    With ``missing_ok`` an absent file, and only that, is an empty lookup (no airports means
     no airport traffic and every low position counts as far from airports).
     """
     try:
@@ -22,8 +22,8 @@ def read_lookup(spark: SparkSession, path: str, schema, missing_ok: bool = False
             df = spark.read.parquet(path)
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return df
-    except AnalysisException:
-        if not missing_ok:
+    except AnalysisException as error:
+        if not missing_ok or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 

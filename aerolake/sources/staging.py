@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import json
+import logging
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.functions.numeric import nan_to_null
 from aerolake.functions.timefn import utc_parts
-from aerolake.schemas import (CLEAN_STAGING_COLUMNS, DOUBLE_STATE_COLUMNS, RAW_STAGING_SCHEMA,
-                              )
+from aerolake.schemas import (CLEAN_STAGING_COLUMNS, DOUBLE_STATE_COLUMNS, RAW_STAGING_SCHEMA)
 
 PARTITION_COLUMNS = ["year", "month", "day", "hour"]
+# Types that do not merge and broken footers surface as errors of the JVM.
+_READ_ERRORS = (PySparkException, Py4JJavaError)
+_log = logging.getLogger(__name__)
 _OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
 
 
@@ -22,15 +31,45 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_OFFSET), text.try_cast("timestamp"))
 
 
-def scan_staging(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read staging recursively with the fixed staging schema.
+def _found_schema(spark: SparkSession, paths: list[str], base: str | None) -> T.StructType:
+    reader = spark.read.option("mergeSchema", "true")
+    return (reader.option("basePath", base) if base else reader).parquet(*paths).schema
+
+
+def scan_staging(spark: SparkSession, path: str, unreadable_to: str | None = None) -> DataFrame:
+    """Read staging recursively in the fixed staging schema, whatever types its files hold.
 
-    Unreadable files are skipped (``ignoreCorruptFiles``) rather than failing
-    the whole refresh; columns a file lacks read as null.
+    Files that agree are read together; where they do not (an event time stored as a whole number in
+    some, say), each kind is read with its own types and cast.  Columns a file lacks read as null.
+    A file that is not Parquet is reported in the log and, with ``unreadable_to``, in a table of
+    ``path, reason`` there; the others are still read.
     """
-    return (spark.read.schema(RAW_STAGING_SCHEMA)
-            .option("ignoreCorruptFiles", "true")
-            .parquet(*paths))
+    try:
+        groups = {_found_schema(spark, [path], None).json(): [path]}
+        base = None
+    except _READ_ERRORS as error:
+        if isinstance(error, PySparkException) and error.getCondition() == "PATH_NOT_FOUND":
+            raise
+        files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "[!_.]*").load(path).select("path").collect()]
+        base, groups, failed = (path if len(files) > 1 else None), {}, []
+        for file in files:
+            try:
+                groups.setdefault(_found_schema(spark, [file], base).json(), []).append(file)
+            except _READ_ERRORS as reason:
+                _log.warning("staging file %s cannot be read", file)
+                failed.append((file, str(reason)[:500]))
+        if unreadable_to and failed:
+            spark.createDataFrame(failed, "path string, reason string").write.mode("overwrite").parquet(unreadable_to)
+    parts = []
+    for found, paths in groups.items():
+        types = {f.name: f.dataType for f in T.StructType.fromJson(json.loads(found)).fields}
+        schema = T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in RAW_STAGING_SCHEMA.fields])
+        reader = spark.read.schema(schema)
+        rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
+        parts.append(rows.select(*[F.col(f.name) if schema[f.name].dataType == f.dataType
+                                   else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_STAGING_SCHEMA.fields]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], RAW_STAGING_SCHEMA)
 
 
 def clean_staging(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from aerolake.functions.timefn import epoch_micros, ts_lit, yyyymm
+from aerolake.functions.timefn import ts_lit, yyyymm
 from aerolake.schemas import (FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA,
                               MART_COLUMNS, MART_KEYS, MART_MONTH_COLUMN)
 from aerolake.operators.facts import EVENT_DATE, event_date
@@ -172,6 +172,39 @@ def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
     return versions.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def compacted(versions: DataFrame, keys: list[str], run: str = "run_id") -> DataFrame:
+    """One row per key, its newest version unchanged, with the number of ``versions`` it replaces.
+
+    Newest: the greatest ``updated_at``, then the greatest run.  Already compacted rows keep counting.
+    """
+    weight = F.col("versions") if "versions" in versions.columns else F.lit(1)
+    kept = [c for c in versions.columns if c != "versions"]
+    newest = F.max_by(F.struct(*kept), F.struct("updated_at", run, F.xxhash64(*kept)))
+    return (versions.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+            .agg(newest.alias("row"), F.sum(weight).cast("bigint").alias("versions")).select("row.*", "versions"))
+
+
+class CompactedMart:
+    """A mart as one row per key, rewritten whole; a commit makes a rewrite visible.
+
+    Until then, and if a rewrite is interrupted, readers see the rows before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, versions: DataFrame):
+        self.spark, self.path, self.versions = spark, path.rstrip("/"), versions
+        self.log = CommitLog(spark, f"{self.path}/_commits")
+
+    def read(self) -> DataFrame:
+        version, _ = self.log.latest()
+        return self.versions if version is None else self.spark.read.parquet(f"{self.path}/v={version:09d}")
+
+    def compact(self, keys: list[str], as_of) -> None:
+        current, _ = self.log.latest()
+        version = 0 if current is None else current + 1
+        compacted(self.read(), keys).write.mode("overwrite").parquet(f"{self.path}/v={version:09d}")
+        self.log.commit(version, as_of)
+
+
 _MART_TYPES = {
     "mart_flights_current": "icao24 string, callsign string, airline_code string, longitude double, "
                             "latitude double, baro_altitude double, velocity double, true_track double, "
@@ -189,8 +222,3 @@ _MART_TYPES = {
 
 def empty_mart(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], _MART_TYPES[name])
-
-
-def run_number(as_of) -> int:
-    """A run number that orders runs by their clock (microseconds since the epoch)."""
-    return epoch_micros(as_of)

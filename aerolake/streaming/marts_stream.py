@@ -10,8 +10,7 @@ Two jobs:
   the checkpoint, so a restart neither loses nor double-counts an aircraft.
 * current flights from the stored fact read as a stream.  Each micro-batch
   appends the rows still inside the trailing 15-minute window to a small
-  window table, then recomputes the current-flights snapshot from it at the
-  trigger's clock; rows that have aged out are never read again.
+  window table; the view applies the window again at each reader's clock.
 """
 
 from __future__ import annotations
@@ -23,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.functions.timefn import as_utc, floor_hour, ts_lit
+from aerolake.functions.timefn import as_utc, floor_hour
+from aerolake.operators.slices import recent_states
 from aerolake.operators.spatial import near_airports
 from aerolake.plans.marts import mart_flights_current
 from aerolake.schemas import FACT_SCHEMA
 from aerolake.sources.staging import clean_staging
-from aerolake.sources.store import CommitLog, MartStore, read_or_none
+from aerolake.sources.store import MartStore, read_or_none
 from aerolake.streaming.staging_stream import write_batch_output
 
 TRAFFIC_MART = "mart_airport_traffic_hourly"
@@ -48,7 +48,11 @@ def _upsert_traffic(counts: DataFrame, batch_id: int, store: MartStore) -> None:
     rows = counts.select("airport_iata", "airport_name", "hour",
                          F.col("count").cast("bigint").alias("unique_aircraft"),
                          F.current_timestamp().alias("updated_at"))
-    store.upsert(TRAFFIC_MART, rows, batch_id)
+    rows = rows.persist()  # the store looks whether there are rows before it writes them
+    try:
+        store.upsert(TRAFFIC_MART, rows, batch_id)
+    finally:
+        rows.unpersist()
 
 
 def stream_airport_traffic(staged_raw: DataFrame, airports: DataFrame, store: MartStore,
@@ -64,41 +68,33 @@ def stream_airport_traffic(staged_raw: DataFrame, airports: DataFrame, store: Ma
 
 
 class CurrentFlightsView:
-    """The current-flights snapshot kept by :func:`stream_current_flights`."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.window_path = f"{self.root}/window"
-        self.log = CommitLog(spark, f"{self.root}/_commits")
-
-    def read(self) -> DataFrame:
-        version, _ = self.log.latest()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/snapshot/v={version:09d}")
-
-    def refresh(self, batch: DataFrame, batch_id: int, history: DataFrame, as_of: dt.datetime,
-                minutes: int) -> None:
-        cutoff = ts_lit(as_of - dt.timedelta(minutes=minutes))
-        write_batch_output(batch.where(F.col("ingestion_ts") >= cutoff), self.window_path, batch_id, [])
-        window = read_or_none(lambda p: self.spark.read.schema(FACT_SCHEMA).parquet(p),
-                               self.window_path)
+    """The recent positions kept by :func:`stream_current_flights`, read as current flights.
+
+    The window is applied when the view is read, so aircraft age out without new data.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame, minutes: int = 15):
+        self.spark, self.history, self.minutes = spark, history, minutes
+        self.window_path = f"{root.rstrip('/')}/window"
+
+    def read(self, as_of: dt.datetime) -> DataFrame:
+        window = read_or_none(lambda p: self.spark.read.schema(FACT_SCHEMA).parquet(p), self.window_path)
         if window is None:
             window = self.spark.createDataFrame([], FACT_SCHEMA)
-        window = window.where(F.col("ingestion_ts") >= cutoff)
-        snapshot = mart_flights_current(window, history, as_of)
-        snapshot.write.mode("overwrite").parquet(f"{self.root}/snapshot/v={batch_id:09d}")
-        self.log.commit(batch_id, as_of)
+        return mart_flights_current(window, self.history, as_of, recent_states(window, as_of, self.minutes))
+
+    def add(self, batch: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
+        write_batch_output(recent_states(batch, as_of, self.minutes), self.window_path, batch_id, [])
 
 
-def stream_current_flights(facts: DataFrame, history: DataFrame, view: CurrentFlightsView,
+def stream_current_flights(facts: DataFrame, view: CurrentFlightsView,
                            checkpoint: str, clock: Callable[[], dt.datetime] | None = None,
-                           minutes: int = 15, trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Start the current-flights stream; ``clock`` gives each trigger's run time (default: now)."""
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        view.refresh(df, batch_id, history, as_utc(clock()), minutes)
+        view.add(df, batch_id, as_utc(clock()))
 
     return (facts.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint)

@@ -3,9 +3,11 @@ import tempfile
 
 import pytest
 
+from aerolake import clock
 from aerolake.session import build_session
 
 SAMPLE_AS_OF = "2025-06-14 12:00:00"
+clock.pin(SAMPLE_AS_OF)
 
 
 def data_dir(scale: str) -> str:

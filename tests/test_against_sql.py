@@ -21,10 +21,3 @@ def test_query_matches_sql(spark, scale, name):
         assert_same_rows(df, want, ordered=name in ORDERED)
     finally:
         spark.conf.unset("spark.aerolake.asOf")
-
-
-def test_schedule_clock_of_sample_tables(spark):
-    from aerolake.clock import run_clock
-    from aerolake.sources import tables
-    got = run_clock(spark, tables.facts(spark, data_dir("sf0.001")))
-    assert got.strftime("%Y-%m-%d %H:%M:%S") == SAMPLE_AS_OF
