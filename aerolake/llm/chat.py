@@ -48,9 +48,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             F.col("tree_id").alias("_tree"), F.col("node_id").alias("_node"), F.col("up").alias("_up")))
         above = jumps.select(F.col("tree_id").alias("_tree"), F.col("node_id").alias("_node"), F.col("up").alias("_up"),
                              F.col("total").alias("_total"), F.col("steps").alias("_steps"))
-        jumps = stored(jumps.join(above, _same(jumps, above, "up"), "left").select(
+        # Nodes that have reached their root are done and stay out of the join.
+        climbing = jumps.where("up is not null")
+        jumps = stored(jumps.where("up is null").unionByName(climbing.join(above, _same(climbing, above, "up"), "left").select(
             "tree_id", "node_id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps")), "paths")
+            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"))), "paths")
 
     parents = nodes.select(F.col("tree_id").alias("_tree"), F.col("parent_id").alias("_node")).distinct()
     leaves = jumps.where("up is null").join(parents, _same(jumps, parents, "node_id"), "left_anti")
