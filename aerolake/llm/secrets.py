@@ -58,7 +58,7 @@ def train_secret_model(documents: DataFrame) -> bytes:
 
     Tokens that the fixed patterns find are the samples of secrets, all others those of ordinary
     identifiers.  The table has one byte per pair of ASCII characters, an eighth of a nat each, with
-    64 for nought.  Unseen pairs count as one observation, so an empty table gives an even model.
+    64 for nought, which repeated characters always get.  Unseen pairs count as one observation, so an empty table gives an even model.
     """
     values = F.transform("_assign", lambda m: F.regexp_extract(m, ASSIGN, 2))
     tokens = (_matches(documents.select("text")).withColumn("_values", values)
@@ -73,7 +73,8 @@ def train_secret_model(documents: DataFrame) -> bytes:
     ratio = (F.log((F.col("s") + 1) / (F.sum("s").over(row) + 64)) - F.log((F.col("o") + 1) / (F.sum("o").over(row) + 64)))
     table = bytearray([64]) * (_CODES * _CODES)
     for r in pairs.select("a", "b", ratio.alias("ratio")).collect():  # one row per pair of characters
-        table[r.a * _CODES + r.b] = 64 + max(-63, min(63, round(8 * r.ratio)))
+        if r.a != r.b:  # a repeated character is no sign of randomness
+            table[r.a * _CODES + r.b] = 64 + max(-63, min(63, round(8 * r.ratio)))
     return bytes(table)
 
 
