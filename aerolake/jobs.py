@@ -13,20 +13,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake import clock
 from aerolake.functions.numeric import nan_to_null
 from aerolake.functions.text import airline_code
 from aerolake.functions.timefn import as_utc
-from aerolake.operators import dedupe, facts as fact_ops, history as hist_ops, slices, spatial, speed
+from aerolake.operators import (dedupe, delivery, facts as fact_ops, flights, history as hist_ops, slices,
+                                spatial, speed)
 from aerolake.operators.aggregates import airline_aggregates as airline_aggregate_rows
 from aerolake.plans import detail, marts, serving
-from aerolake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, MART_COLUMNS
+from aerolake.schemas import (FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, MART_COLUMNS, MESSAGE_SCHEMA,
+                              RAW_STAGING_SCHEMA)
 from aerolake.session import apply_engine_conf, new_work_folder
 from aerolake.sources import messages, payloads, tables
 from aerolake.sources.staging import clean_staging as clean_raw_staging
 from aerolake.sources.staging import scan_staging, typed_staging, write_staging
 from aerolake.sources.store import CompactedMart, FactTable, HistoryTable, MartStore
+from aerolake.streaming.sources import table_stream
+from aerolake.streaming.staging_stream import stream_to_staging as start_landing
 
 ANOMALY_COLUMNS = MART_COLUMNS["mart_flight_anomalies"]
 
@@ -100,6 +105,12 @@ def far_from_airports(spark: SparkSession, root: str) -> DataFrame:
                 "baro_altitude")
 
 
+def flight_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored positions grouped into flights, with their length and the airports at both ends."""
+    _setup(spark)
+    return flights.flight_legs(tables.facts(spark, root), tables.airports(spark, root))
+
+
 # ---- speeds -------------------------------------------------------------------
 
 _SPEED_COLUMNS = ["icao24", "callsign", "time_position", "longitude", "latitude", "velocity",
@@ -203,6 +214,12 @@ def close_and_reopen(spark: SparkSession, root: str) -> DataFrame:
     return hist_ops.close_and_reopen(tables.history(spark, root), _latest(spark, root), as_of)
 
 
+def country_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft and positions per day and country, by the history version valid at each event time."""
+    _setup(spark)
+    return hist_ops.country_traffic_daily(tables.facts(spark, root), tables.history(spark, root))
+
+
 def unseen_facts(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated, enriched staged positions not yet in the stored fact."""
     _setup(spark)
@@ -296,6 +313,12 @@ def publish_states(spark: SparkSession, root: str) -> DataFrame:
                           F.col("value").cast("string").alias("msg_value"))
 
 
+def audit_topic_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, repeated and altered messages per producer and partition of the position topic."""
+    _setup(spark)
+    return delivery.audit_topic_delivery(spark.read.parquet(tables.table_path(root, "topic_records")))
+
+
 # ---- marts ----------------------------------------------------------------------
 
 def _detail(spark, root):
@@ -364,6 +387,23 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     return marts.refresh_marts(spark, fact, hist, airports, store, as_of)
 
 
+def refresh_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """The airport traffic rows that staged, not yet stored positions change; they are stored in the mart."""
+    fact, _, airports, as_of = _detail(spark, root)
+    staged = tables.staged(spark, root)
+    dates = fact_ops.event_dates(clean_raw_staging(staged)[0])
+    observations, _ = detail.staged_observations(staged)
+    work = new_work_folder(spark, "airport-traffic")
+    marts.airport_traffic_changes(fact_ops.unseen_facts(observations, fact), fact, airports, as_of, dates) \
+        .write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    store = MartStore(spark, f"{work}/marts")
+    run = store.next_run()
+    store.upsert("mart_airport_traffic_hourly", changes, run)
+    store.commit_run(run, as_of)
+    return changes
+
+
 def latest_mart_versions(spark: SparkSession, root: str) -> DataFrame:
     """The regional mart as stored after runs 30 and 15 minutes before the clock, and at it."""
     fact, hist, airports, as_of = _detail(spark, root)
@@ -497,34 +537,42 @@ def compact_marts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streams (run to completion over what is available) ---------------------------
 
-def stream_to_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Land the feed messages through the streaming job; returns the staging it wrote."""
-    from aerolake.schemas import MESSAGE_SCHEMA
-    from aerolake.streaming import sources as stream_sources
-    from aerolake.streaming.staging_stream import POSITION_COLUMNS
-    from aerolake.streaming.staging_stream import stream_to_staging as start
-    _setup(spark)
-    work = new_work_folder(spark, "stream-staging")
-    source = stream_sources.table_stream(spark, tables.table_path(root, "feed_messages"), MESSAGE_SCHEMA)
-    start(source, f"{work}/staging", f"{work}/quarantine", f"{work}/checkpoint",
-          trigger={"availableNow": True}).awaitTermination()
-    from aerolake.schemas import RAW_STAGING_SCHEMA
-    from pyspark.sql import types as T
+def _land_stream(spark: SparkSession, source: DataFrame, work: str) -> DataFrame:
+    """Land a message stream in staging until it is drained; the staging written, with topic positions."""
+    start_landing(source, f"{work}/staging", f"{work}/quarantine", f"{work}/checkpoint",
+                  trigger={"availableNow": True}).awaitTermination()
     schema = T.StructType([T.StructField("topic_partition", T.IntegerType()),
                            T.StructField("msg_offset", T.LongType())] + RAW_STAGING_SCHEMA.fields)
     staged = typed_staging(spark.read.schema(schema).parquet(f"{work}/staging"))
-    return staged.select("topic_partition", "msg_offset", *[c for c in RAW_STAGING_SCHEMA.fieldNames()])
+    return staged.select("topic_partition", "msg_offset", *RAW_STAGING_SCHEMA.fieldNames())
+
+
+def stream_to_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed messages through the streaming job; returns the staging it wrote."""
+    _setup(spark)
+    source = table_stream(spark, tables.table_path(root, "feed_messages"), MESSAGE_SCHEMA)
+    return _land_stream(spark, source, new_work_folder(spark, "stream-staging"))
+
+
+def ingest_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Landed polls published to a topic, read back as a stream and landed in staging; the staging written."""
+    _setup(spark)
+    good, rejected = payloads.snapshot_states(tables.payloads(spark, root))
+    work = new_work_folder(spark, "ingest")
+    rejected.write.parquet(f"{work}/rejected-states")
+    messages.publish(messages.to_messages(good).select("msg_key", "msg_value"), "positions", fmt="parquet",
+                     path=f"{work}/topic")
+    topic = messages.read_topic_stream(spark, fmt="parquet", path=f"{work}/topic")
+    return _land_stream(spark, topic, work).drop("topic_partition", "msg_offset")
 
 
 def stream_airport_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly airport traffic kept by the staging stream; returns the mart after all staging."""
-    from aerolake.schemas import RAW_STAGING_SCHEMA
-    from aerolake.streaming import sources as stream_sources
     from aerolake.streaming.marts_stream import TRAFFIC_MART, stream_airport_traffic
     _setup(spark)
     work = new_work_folder(spark, "stream-traffic")
     store = MartStore(spark, f"{work}/marts")
-    source = stream_sources.table_stream(spark, tables.table_path(root, "staged_states"), RAW_STAGING_SCHEMA)
+    source = table_stream(spark, tables.table_path(root, "staged_states"), RAW_STAGING_SCHEMA)
     stream_airport_traffic(source, tables.airports(spark, root), store, f"{work}/checkpoint",
                            trigger={"availableNow": True}).awaitTermination()
     return store.read(TRAFFIC_MART).drop("updated_at")
@@ -532,14 +580,12 @@ def stream_airport_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_current_flights(spark: SparkSession, root: str) -> DataFrame:
     """Current flights kept fresh from the fact read as a stream; the view after the last trigger."""
-    from aerolake.schemas import FACT_SCHEMA
-    from aerolake.streaming import sources as stream_sources
     from aerolake.streaming.marts_stream import CurrentFlightsView
     from aerolake.streaming.marts_stream import stream_current_flights as start
     _, as_of = _fact_and_clock(spark, root)
     work = new_work_folder(spark, "stream-current")
     view = CurrentFlightsView(spark, f"{work}/view", tables.history(spark, root))
-    source = stream_sources.table_stream(spark, tables.table_path(root, "position_facts"), FACT_SCHEMA)
+    source = table_stream(spark, tables.table_path(root, "position_facts"), FACT_SCHEMA)
     start(source, view, f"{work}/checkpoint", clock=lambda: as_of,
           trigger={"availableNow": True}).awaitTermination()
     return view.read(as_of)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.timefn import OPEN_END, ts_lit
+from aerolake.functions.timefn import OPEN_END, ts_lit, utc_date
 from aerolake.schemas import HISTORY_COLUMNS
 
 
@@ -85,6 +85,46 @@ def close_and_reopen(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
     return _merged_rows(history, latest, as_of).where("_written").select(*HISTORY_COLUMNS)
 
 
+def country_traffic_daily(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Aircraft and positions per UTC day and country, by the version valid at each event time.
+
+    Positions without a valid version, or whose version has no country, count under "".  Positions
+    are first counted per aircraft and second, and meet only the versions that touch their day, so
+    neither a busy aircraft nor one with a long history gathers in one task.
+    """
+    t = F.col("time_position")
+    seconds = (fact.where(t.isNotNull()).groupBy("icao24", "time_position").agg(F.count("*").alias("n"))
+               .withColumn("day", utc_date(F.timestamp_seconds(t))))
+    versions = history.select(F.col("icao24").alias("_icao24"), "valid_from", "valid_to", "origin_country")
+    days = seconds.select("icao24", "day").distinct()
+    start = F.timestamp_seconds(F.unix_date("day") * F.lit(86400).cast("bigint"))
+    end = F.timestamp_seconds((F.unix_date("day") + 1) * F.lit(86400).cast("bigint"))
+    of_day = days.join(versions, (F.col("icao24") == F.col("_icao24")) & (F.col("valid_from") < end)
+                       & (F.col("valid_to") > start)).drop("_icao24")
+    s, v = seconds.alias("s"), of_day.alias("v")
+    at = F.timestamp_seconds("s.time_position")
+    matched = s.join(v, (F.col("s.icao24") == F.col("v.icao24")) & (F.col("s.day") == F.col("v.day"))
+                     & (F.col("v.valid_from") <= at) & (at < F.col("v.valid_to")), "left")
+    country = F.coalesce(F.max_by("v.origin_country", "v.valid_from"), F.lit(""))
+    return (matched.groupBy("s.icao24", "s.day", "s.time_position")
+            .agg(country.alias("origin_country"), F.max("s.n").alias("n"))
+            .groupBy("day", "origin_country", "icao24").agg(F.sum("n").alias("n"))
+            .groupBy("day", "origin_country")
+            .agg(F.count("*").alias("aircraft"), F.sum("n").alias("positions")))
+
+
+COUNTRY_TRAFFIC_DAILY_SQL = """
+SELECT CAST(to_timestamp(time_position) AS DATE) AS day, origin_country,
+       count(DISTINCT icao24) AS aircraft, count(*) AS positions
+FROM (SELECT f.icao24, f.time_position, coalesce((
+        SELECT arg_max(struct_pack(c := v.origin_country), v.valid_from) FROM aircraft_versions v
+        WHERE v.icao24 = f.icao24 AND v.valid_from <= to_timestamp(f.time_position)
+          AND to_timestamp(f.time_position) < v.valid_to).c, '') AS origin_country
+      FROM position_facts f WHERE f.time_position IS NOT NULL)
+GROUP BY ALL
+"""
+
+
 # Reference SQL (DuckDB) over the latest staged attributes (see aerolake.operators.dedupe).
 def _latest_sql() -> str:
     from aerolake.operators.dedupe import LATEST_ATTRIBUTES_SQL

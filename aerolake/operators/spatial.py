@@ -112,6 +112,24 @@ def far_from_airports(positions: DataFrame, airports: DataFrame, radius_km: floa
     return p.join(c, cond, "left_anti").select(*[F.col(f"p.{x}") for x in positions.columns])
 
 
+def nearest_airport(rows: DataFrame, airports: DataFrame, lat: Column, lon: Column, name: str,
+                    radius_km: float = 50.0) -> DataFrame:
+    """Add the code of the airport nearest to a point within ``radius_km`` (inclusive), else null.
+
+    Each grid cell lists the airports whose circle touches it, so a row meets one lookup row and is
+    never multiplied.  Of airports at the same distance the smallest code wins.
+    """
+    nearby = (airport_cells(airports, radius_km, box_deg=None).groupBy("cell_lat", "cell_lon")
+              .agg(F.collect_list(F.struct("airport_iata", "airport_lat", "airport_lon")).alias("_nearby")))
+    located = rows.withColumns({"cell_lat": _lat_cell(lat), "cell_lon": _lon_cell(lon), "_lat": lat, "_lon": lon})
+    distances = F.transform("_nearby", lambda a: F.struct(
+        haversine_km(F.col("_lat"), F.col("_lon"), a["airport_lat"], a["airport_lon"]).alias("km"),
+        a["airport_iata"].alias("iata")))
+    nearest = F.array_min(F.filter(distances, lambda d: d["km"] <= F.lit(radius_km)))
+    return (located.join(nearby, ["cell_lat", "cell_lon"], "left").withColumn(name, nearest["iata"])
+            .drop("cell_lat", "cell_lon", "_lat", "_lon", "_nearby"))
+
+
 # Reference SQL (DuckDB): the nested-loop form of both joins.
 HAVERSINE_SQL = """2 * 6371.0 * atan2(sqrt(least(greatest(
     pow(sin(radians(a.latitude - f.latitude) / 2), 2)

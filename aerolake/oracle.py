@@ -8,7 +8,7 @@ the run clock as a TIMESTAMPTZ literal.
 from __future__ import annotations
 
 from aerolake.functions.timefn import as_utc
-from aerolake.operators import dedupe, history, slices, spatial, speed
+from aerolake.operators import dedupe, delivery, flights, history, slices, spatial, speed
 from aerolake.plans import marts, serving
 
 
@@ -35,6 +35,9 @@ def statements() -> dict[str, str]:
         "changed_aircraft": history.changed_aircraft_sql(),
         "cap_speed_outliers": speed.CAP_SPEED_OUTLIERS_SQL,
         "with_origin_country": marts.WITH_ORIGIN_COUNTRY_SQL,
+        "audit_topic_delivery": delivery.AUDIT_TOPIC_DELIVERY_SQL,
+        "flight_legs": flights.FLIGHT_LEGS_SQL,
+        "country_traffic_daily": history.COUNTRY_TRAFFIC_DAILY_SQL,
         "airport_traffic_true_circle": marts.AIRPORT_TRAFFIC_TRUE_CIRCLE_SQL,
     }
     out.update(serving.serving_sql())

@@ -75,6 +75,33 @@ def mart_airport_traffic_hourly(fact: DataFrame, airports: DataFrame, as_of, sin
     return airport_traffic(fact, airports, as_of, since=since).select(*MART_COLUMNS["mart_airport_traffic_hourly"])
 
 
+def airport_traffic_changes(unseen: DataFrame, fact: DataFrame, airports: DataFrame, as_of,
+                            dates: list | None = None) -> DataFrame:
+    """The rows of the airport traffic mart that loading ``unseen`` positions into ``fact`` changes.
+
+    ``old_aircraft`` is the count before, null for an hour that the mart did not hold.  Only event
+    hours that an unseen position touches are counted again, however old they are.  ``dates`` names
+    the UTC event dates that ``unseen`` can hold, so that the fact is read for those days alone.
+    """
+    if dates is not None:
+        day = utc_date(F.timestamp_seconds("time_position"))
+        fact = fact.where(day.isin(dates))
+        if dates:
+            fact = fact.where(F.col("time_position") >= int(as_utc(f"{dates[0]}T00:00:00").timestamp()))
+    keys = ["airport_iata", "airport_name", "hour"]
+
+    def seen(positions: DataFrame, stored: bool) -> DataFrame:
+        near = near_airports(located_by_hour(positions).where(F.col("time_position").isNotNull()), airports)
+        return near.select(*keys, "icao24", F.lit(stored).alias("stored"))
+
+    aircraft = (seen(fact, True).unionByName(seen(unseen, False))
+                .groupBy(*keys, "icao24").agg(F.max("stored").alias("stored")))
+    counts = aircraft.groupBy(*keys).agg(F.count_if("stored").alias("old"), F.count("*").alias("unique_aircraft"))
+    return counts.where("unique_aircraft > old").select(
+        "airport_iata", "airport_name", "hour", F.nullif(F.col("old"), F.lit(0)).alias("old_aircraft"),
+        "unique_aircraft", ts_lit(as_of).alias("updated_at"))
+
+
 def mart_airline_stats_daily(fact: DataFrame, as_of) -> DataFrame:
     """Today's figures per airline, means filled with 0 and rounded half to even to one decimal."""
     agg = airline_aggregates(states_today(fact, as_of))

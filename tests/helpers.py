@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["poll_payloads", "feed_messages", "staged_states", "aircraft_versions", "position_facts",
-          "airports", "airlines"]
+          "airports", "airlines", "topic_records"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
