@@ -30,6 +30,7 @@ from aerolake.sources import messages, payloads, tables
 from aerolake.sources.staging import clean_staging as clean_raw_staging
 from aerolake.sources.staging import scan_staging, typed_staging, write_staging
 from aerolake.sources.store import CompactedMart, FactTable, HistoryTable, MartStore
+from aerolake.streaming import refresh_stream
 from aerolake.streaming.sources import table_stream
 from aerolake.streaming.staging_stream import stream_to_staging as start_landing
 
@@ -589,3 +590,14 @@ def stream_current_flights(spark: SparkSession, root: str) -> DataFrame:
     start(source, view, f"{work}/checkpoint", clock=lambda: as_of,
           trigger={"availableNow": True}).awaitTermination()
     return view.read(as_of)
+
+
+def stream_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Detail layer and all five marts kept fresh from the staging stream; the marts after all staging."""
+    fact, hist, airports, as_of = _detail(spark, root)
+    work = new_work_folder(spark, "stream-marts")
+    refresher = refresh_stream.DetailRefresher(spark, work, hist, fact, airports)
+    source = table_stream(spark, tables.table_path(root, "staged_states"), RAW_STAGING_SCHEMA)
+    refresh_stream.stream_marts(source, refresher, f"{work}/checkpoint", clock=lambda: as_of,
+                                trigger={"availableNow": True}).awaitTermination()
+    return refresh_stream.mart_figures(refresher.marts)

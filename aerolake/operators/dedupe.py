@@ -40,17 +40,21 @@ def with_airline_code(df: DataFrame) -> DataFrame:
     return df.withColumn("airline_code", airline_code(F.col("callsign")))
 
 
+def newest_reports(observations: DataFrame) -> DataFrame:
+    """Per aircraft, its most recently ingested row."""
+    order = [F.col("ingestion_ts").desc_nulls_last(), F.col("time_position").desc_nulls_last(),
+             F.col("last_contact").desc_nulls_last()]
+    return keep_first(observations, ["icao24"], order)
+
+
 def latest_attributes(observations: DataFrame) -> DataFrame:
     """Per aircraft, callsign, origin country and airline code of its newest ingested row.
 
     Values are taken as they are, nulls included: an older non-null value never
     replaces a newer null.
     """
-    order = [F.col("ingestion_ts").desc_nulls_last(), F.col("time_position").desc_nulls_last(),
-             F.col("last_contact").desc_nulls_last()]
     src = observations if "airline_code" in observations.columns else with_airline_code(observations)
-    return keep_first(src, ["icao24"], order).select("icao24", "callsign", "origin_country",
-                                                     "airline_code")
+    return newest_reports(src).select("icao24", "callsign", "origin_country", "airline_code")
 
 
 def latest_positions(recent: DataFrame) -> DataFrame:

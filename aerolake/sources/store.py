@@ -124,6 +124,11 @@ class FactTable:
         (event_date(rows.select(*FACT_COLUMNS))
          .write.mode("append").partitionBy(EVENT_DATE).parquet(self.path))
 
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Write rows in place of those appended before for the same event dates; other dates stay."""
+        (event_date(rows.select(*FACT_COLUMNS)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DATE).parquet(self.path))
+
 
 class MartStore:
     """Keyed marts stored as appended versions, read back newest-per-key."""
@@ -162,6 +167,14 @@ class MartStore:
             return empty_mart(self.spark, name)
         return latest_versions(versions, MART_KEYS[name]).select(*MART_COLUMNS[name])
 
+    def last_run(self, name: str) -> DataFrame:
+        """Only the rows that the last committed run stored."""
+        run, _ = self.runs.latest()
+        versions = self.versions(name)
+        if versions is None or run is None:
+            return empty_mart(self.spark, name)
+        return latest_versions(versions.where(F.col("_run") == run), MART_KEYS[name]).select(*MART_COLUMNS[name])
+
 
 def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row with the greatest ``updated_at``, then the greatest ``_run``."""
