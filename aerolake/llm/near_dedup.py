@@ -7,8 +7,9 @@ similarity; plain MinHash ignores order.  Texts that agree on any sketch are can
 accepted when a banded alignment of their shingle sequences matches at least 0.8 of all shingles.
 
 Identical texts are one node throughout, so a text copied to a third of the corpus costs no more
-than a single one.  Within a bucket texts are compared with the bucket's two pivots, never with
-each other, so work stays linear in a large group of near copies.
+than a single one.  Within a bucket texts are compared with a few pivots at a time.  New pivots follow
+until every two texts of the bucket were compared or are in one class, so a large group of near copies
+takes linear work; only texts that share a sketch but are no near copies are all compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.common import stored
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_SHINGLES = 5
+PIVOTS = 4  # per bucket in the first round after the two shared ones; each round has four times as many
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -110,14 +112,17 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sketches = [], []
+        ids, sketches, sizes = [], [], []
         for text_id, text in zip(batch.column(0).to_numpy(), batch.column(1)):
-            found = order_sketches(shingles(word_hashes(text_bytes(text)), SHINGLE_WORDS))
+            sequence = shingles(word_hashes(text_bytes(text)), SHINGLE_WORDS)
+            found = order_sketches(sequence)
+            sizes.append(np.full(len(found), len(sequence), dtype=np.int32))
             ids.append(np.full(len(found), text_id, dtype=np.int64))
             sketches.append(found)
         if ids:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(ids)), pa.array(np.concatenate(sketches).view(np.int64))], ["text_id", "sketch"])
+                [pa.array(np.concatenate(ids)), pa.array(np.concatenate(sketches).view(np.int64)), pa.array(np.concatenate(sizes))],
+                ["text_id", "sketch", "size"])
 
 
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,6 +145,60 @@ def _text_id() -> Column:
     return F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))
 
 
+def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are near copies."""
+    wanted = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
+    # The ids grow with the corpus, so they are never broadcast, however few they are at first.
+    wanted_texts = stored(texts.join(wanted.hint("merge"), "text_id", "left_semi").groupBy("text_id")
+                          .agg(F.first("text").alias("text")), "texts")
+    first, second = (wanted_texts.select(F.col("text_id").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "a_text", "b", "b_text").mapInPandas(
+        _verified, "a long, b long")
+
+
+def _pairs(members: DataFrame, pivots: DataFrame, open_: Column | None = None) -> DataFrame:
+    """Members of a bucket with its pivots where ``open_`` holds and their lengths allow a near copy."""
+    sizes = F.least("size", "pivot.size") >= F.lit(SIMILARITY) * F.greatest("size", "pivot.size")
+    different = F.col("text_id") != F.col("pivot.text_id")
+    return (members.join(pivots, "sketch").where(sizes & different & (F.lit(True) if open_ is None else open_))
+            .select(F.least("text_id", "pivot.text_id").alias("a"), F.greatest("text_id", "pivot.text_id").alias("b")))
+
+
+def _linked_texts(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``node, root`` for every text with a near copy among those that share a sketch with it."""
+    member = F.struct("text_id", "size")
+    # The same two pivots in every bucket of a group: most of its pairs coincide.
+    ends = (sketches.groupBy("sketch").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+            .where("low.text_id < high.text_id"))
+    pairs = stored(_pairs(sketches, ends.select("sketch", F.explode(F.array("low", "high")).alias("pivot"))).distinct(), "pairs")
+    roots = connected_components(_compared(texts, pairs))
+    rest = stored(sketches.join(ends, "sketch").where("text_id != low.text_id and text_id != high.text_id")
+                  .select("sketch", "text_id", "size").distinct(), "sketches")
+    pivots_each = PIVOTS
+    while True:
+        classed = rest.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
+            "root", F.coalesce("root", "text_id"))
+        # Pairs within the largest class of a bucket need no comparison, so it gives no pivots.
+        largest = (classed.groupBy("sketch", "root").agg(F.count("*").alias("n")).groupBy("sketch")
+                   .agg(F.count("*").alias("classes"), F.max(F.struct("n", "root"))["root"].alias("largest")).where("classes > 1"))
+        rest = stored(classed.join(largest, "sketch").select("sketch", "text_id", "size", "root", "largest"), "sketches")
+        if rest.isEmpty():
+            return roots
+        turn = Window.partitionBy("sketch").orderBy(F.xxhash64("text_id", "sketch"), "text_id")
+        pivots = stored(rest.where("root != largest").withColumn("turn", F.row_number().over(turn))
+                        .where(F.col("turn") <= pivots_each)
+                        .select("sketch", F.struct("text_id", "size", "root").alias("pivot")), "pivots")
+        fresh = stored(_pairs(rest, pivots, F.col("root") != F.col("pivot.root")).distinct()
+                       .join(pairs, ["a", "b"], "left_anti"), "pairs")
+        links = stored(_compared(texts, fresh), "links")
+        if not links.isEmpty():
+            roots = stored(connected_components(links.union(roots.select("node", "root"))), "classes")
+        pairs = pairs.union(fresh)
+        done = pivots.select("sketch", F.col("pivot.text_id").alias("text_id"))
+        rest = rest.select("sketch", "text_id", "size").join(done, ["sketch", "text_id"], "left_anti")
+        pivots_each *= 4
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, class_id, text_id``.
 
@@ -153,23 +212,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     ids = documents.select("doc_id", "text").withColumn("text_id", _text_id())
     texts = ids.select("text_id", "text").where(F.col("text_id").isNotNull())
 
-    sketches = stored(texts.mapInArrow(_sketch_batches, "text_id long, sketch long"), "sketches")
-    pivots = (sketches.groupBy("sketch").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
-              .where("low < high"))
-    pairs = (sketches.join(pivots, "sketch")
-             .select(F.col("text_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = stored(pairs, "pairs")
-
-    wanted = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
-    # The ids grow with the corpus, so they are never broadcast, however few they are at first.
-    wanted_texts = stored(texts.join(wanted.hint("merge"), "text_id", "left_semi").groupBy("text_id")
-                          .agg(F.first("text").alias("text")), "texts")
-    first, second = (wanted_texts.select(F.col("text_id").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
-    links = pairs.join(first, "a").join(second, "b").select("a", "a_text", "b", "b_text").mapInPandas(
-        _verified, "a long, b long")
-
-    roots = connected_components(links)
+    sketches = stored(texts.mapInArrow(_sketch_batches, "text_id long, sketch long, size int"), "sketches")
+    roots = _linked_texts(texts, sketches)
     classed = (ids.select("doc_id", "text_id")
                .join(roots.select(F.col("node").alias("text_id"), "root"), "text_id", "left")
                .withColumn("root", F.coalesce("root", "text_id")))
