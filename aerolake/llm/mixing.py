@@ -1,62 +1,65 @@
 """Mixing sources to target weights, by the scheduling of periodic tasks with fair deadlines.
 
-Each source is cut into blocks of rows.  With weight ``w``, its block ``j`` may start at slot
-``floor(j / w)`` and must be done by slot ``ceil((j + 1) / w)``.  Taking the eligible block with the
-earliest deadline for each slot meets all deadlines, so at any slot every source is less than one
-block away from its share.  The pattern repeats, so one period is worked out and reused.
+Each source is cut into blocks of rows.  Sources are split into two groups of about equal weight, and
+these again, down to single sources.  Two groups share the slots of their parent fairly: the block
+``j`` of a group with the share ``r`` stands where ``r * slots`` passes ``j + 1/2``, so neither is ever
+more than half a block off.  A source inherits from each split above only its own part of that
+half, so it stays less than two blocks away from its share, however many sources and slots there are.
+Each slot follows from the number of the block alone: nothing is simulated, and no error adds up.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.common import stored
 
 BLOCK_ROWS = 20
-SLOTS = 1000
 SHARD_ROWS = 2000
+UNITS = 1 << 40  # weights are whole numbers of about this sum
 
-
-def _let(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` worked out once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+_SPLITS = pa.list_(pa.struct([("first", pa.int64()), ("own", pa.int64()), ("whole", pa.int64())]))
 
 
-def source_slots(sizes: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``source, rows, slots, period``: the slots of each source within one period.
+def source_splits(weights: list[float]) -> list[list[dict[str, int]]]:
+    """For each source the splits from its own up to that of all sources.
 
-    ``sizes`` has ``source``, ``rows`` and ``weight`` (over 0), one row per source.  Weights are
-    rounded to about ``1 / slots`` of the whole, and every source gets a slot.  All sources meet in
-    one row here: their number, not that of documents, sets its size.
+    ``own`` is the weight of the group it is in, ``whole`` that of both groups, and ``first`` is 1
+    in the group that goes first.
     """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    listed = (sizes.withColumn("turns", F.greatest(F.lit(1), F.round(share * slots)).cast("long"))
-              .agg(F.array_sort(F.collect_list(F.struct("source", "rows", "turns"))).alias("sources"))
-              .withColumn("turns", F.transform("sources", lambda s: s["turns"]))
-              .withColumn("period", F.aggregate("turns", F.lit(0).cast("long"), lambda a, b: a + b)).where("period > 0"))
-    turns, period = F.col("turns"), F.col("period")
-
-    def pick(done: Column, slot: Column) -> Column:
-        """The source whose next block is eligible and due first."""
-        due = F.zip_with(turns, F.zip_with(done, F.sequence(F.lit(0), F.size(turns) - 1), lambda d, i: F.struct(
-            d.alias("done"), i.alias("i"))), lambda k, x: F.struct(
-                F.ceil((x["done"] + 1) * period / k).alias("deadline"), x["i"].alias("i"),
-                (F.floor(x["done"] * period / k) <= slot).alias("eligible")))
-        return F.array_min(F.filter(due, lambda x: x["eligible"]))["i"]
-
-    def step(state: Column, slot: Column) -> Column:
-        return _let(pick(state["done"], slot), lambda chosen: F.struct(
-            F.transform(state["done"], lambda d, i: d + (i == chosen).cast("long")).alias("done"),
-            F.concat(state["order"], F.array(chosen)).alias("order")))
-
-    start = F.struct(F.transform(turns, lambda k: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), start, step, lambda s: s["order"])
-    return (listed.withColumn("order", order)
-            .select("sources", "period", F.posexplode("order").alias("slot", "i"))
-            .groupBy("i", "period").agg(F.first("sources").alias("sources"), F.array_sort(F.collect_list("slot")).alias("slots"))
-            .select(F.col("sources")[F.col("i")]["source"].alias("source"), F.col("sources")[F.col("i")]["rows"].alias("rows"),
-                    "slots", "period"))
+    scale = UNITS / sum(weights) if weights else 0
+    units = [max(1, round(w * scale)) for w in weights]
+    order = sorted(range(len(units)), key=lambda i: (-units[i], i))
+    ends = [0, *accumulate(units[i] for i in order)]
+    found: list[list[dict[str, int]]] = [[] for _ in units]
+    open_ = [(0, len(order), [])] if order else []
+    while open_:
+        low, high, path = open_.pop()
+        if high - low == 1:
+            found[order[low]] = path
+            continue
+        half = (ends[low] + ends[high]) / 2
+        cut = min(max(bisect_left(ends, half, low, high), low + 1), high - 1)
+        if cut > low + 1 and half - ends[cut - 1] < ends[cut] - half:
+            cut -= 1
+        whole = ends[high] - ends[low]
+        for first, start, end in ((1, low, cut), (0, cut, high)):
+            open_.append((start, end, [{"first": first, "own": ends[end] - ends[start], "whole": whole}, *path]))
+    return found
+
+
+def block_slot(block: Column, splits: Column) -> Column:
+    """The slot of a source's block; no two blocks of any sources share one."""
+    def wide(value: Column) -> Column:
+        return value.cast("decimal(18,0)")
+
+    return F.aggregate(splits, block.cast("long"), lambda k, s: F.call_function(
+        "div", wide(2 * k + 1) * wide(s["whole"]) - s["first"], wide(2 * s["own"])))
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5,
@@ -69,17 +72,22 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     ``position`` is unique and has gaps; rows of a source follow the hash of ``doc_id``.
     """
     columns = documents.columns
-    rows = documents.withColumn("_source", F.struct("source"))
+    source = F.struct(F.col("source").cast("string").alias("source"))
+    rows = documents.withColumn("_source", source)
     sizes = rows.groupBy("_source").agg(F.count("*").alias("rows"))
     weight = F.pow("rows", F.lit(power))
     for name, value in (weights or {}).items():
         weight = F.when(F.col("_source.source") == name, F.lit(float(value))).otherwise(weight)
+    # All sources meet here: their number, not that of documents, sets the size.
+    listed = sizes.select("_source.source", "rows", weight.alias("weight")).orderBy("source").toArrow()
+    splits = pa.array(source_splits(listed["weight"].to_pylist()), _SPLITS)
+    plan = documents.sparkSession.createDataFrame(listed.drop(["weight"]).append_column("splits", splits))
     # Written first, so that its size is known when the join below is planned.
-    plan = stored(source_slots(sizes.select(F.col("_source").alias("source"), "rows", weight.alias("weight"))), "sources")
+    plan = stored(plan.select(source.alias("_source"), "rows", "splits"), "sources")
 
     shards = F.ceil(F.col("rows") / SHARD_ROWS)
     order = F.xxhash64("doc_id", F.lit("order"))
-    dealt = (rows.join(plan.withColumnRenamed("source", "_source"), "_source")
+    dealt = (rows.join(plan, "_source")
              .withColumn("_shard", F.pmod(F.xxhash64("doc_id"), shards)))
     # Ranks within a source: places within a shard, after the rows of the shards before it.
     before = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,11 +95,9 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
                .select("_source", "_shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset")))
     within = Window.partitionBy("_source", "_shard").orderBy(order, "doc_id")
     rank = F.col("_offset") + F.row_number().over(within) - 1
-    turns = F.size("slots")
     return (dealt.join(offsets, ["_source", "_shard"]).withColumn("_rank", rank)
             .withColumn("_block", F.floor(F.col("_rank") / block_rows))
-            .withColumn("_slot", F.floor(F.col("_block") / turns) * F.col("period")
-                        + F.element_at("slots", (F.col("_block") % turns + 1).cast("int")))
+            .withColumn("_slot", block_slot(F.col("_block"), F.col("splits")))
             .select(*columns, F.col("_block").alias("block"), F.col("_slot").alias("slot"),
                     (F.col("_slot") * block_rows + F.col("_rank") % block_rows).alias("position")))
 
