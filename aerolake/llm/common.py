@@ -25,6 +25,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_order() -> Column:
+    """The place of each row in a table read from files: by file, then by row within it."""
+    name = F.col("_metadata.file_name")  # numbered; numbers that outgrow their padding make it longer
+    return F.struct(F.length(name).alias("length"), name.alias("name"), F.col("_metadata.row_index").alias("row"))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all ids that is never trained on."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPACITY = 8192
@@ -55,7 +55,8 @@ def best_fit(pieces: list[tuple[int, object, object]], capacity: int) -> list[li
     return members
 
 
-def pack_documents(documents: DataFrame, capacity: int = CAPACITY, distinct_sources: bool = True) -> DataFrame:
+def pack_documents(documents: DataFrame, capacity: int = CAPACITY, distinct_sources: bool = True,
+                   order: Column | None = None) -> DataFrame:
     """Sequences of up to ``capacity`` characters: ``sequence_id, n_chars, text, pieces``.
 
     ``documents`` has ``doc_id``, ``text`` and ``source``.  Texts over ``capacity`` are cut into
@@ -64,8 +65,10 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, distinct_sour
     source (unless ``distinct_sources`` is off) or of identical texts.  Null and empty texts have no
     piece; every other character is placed exactly once, repeated rows included.
 
-    Rows are dealt by the hash of their id, and packed in windows of ``WINDOW_ROWS`` rows, so memory
-    is bounded and a common source or text is spread over all tasks.
+    Rows are packed in windows of up to ``WINDOW_ROWS`` consecutive rows in the order of ``order``, and
+    sequences are numbered in the order of their longest pieces, so a mixture of sources laid out in
+    that order holds for the sequences too.  Without ``order`` rows follow the hash of their id.
+    Windows bound the memory, and a common source or text is spread over all tasks.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -77,7 +80,8 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, distinct_sour
                    for doc_id, text, source, cluster in rows
                    for k, start in enumerate(range(0, len(text), capacity))]
             sequences = []
-            for members in best_fit([(c[3], c[5] if distinct_sources else None, c[6]) for c in cut], capacity):
+            packed = best_fit([(c[3], c[5] if distinct_sources else None, c[6]) for c in cut], capacity)
+            for members in sorted(packed):  # by their first members, which are the longest
                 at, pieces, texts = 0, [], []
                 for doc_id, k, start, length, text, _, _ in (cut[m] for m in members):
                     pieces.append({"doc_id": doc_id, "piece": k, "start": start, "length": length, "at": at})
@@ -104,7 +108,9 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, distinct_sour
 
     text = documents.where(F.length("text") > 0).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"),
-        F.xxhash64("text").alias("cluster"), F.xxhash64("doc_id", F.lit("pack")).alias("_order"))
+        F.xxhash64("text").alias("cluster"),
+        (F.xxhash64("doc_id", F.lit("pack")) if order is None else order).alias("_order"))
+    dealt = text.repartition("_order") if order is None else text.repartitionByRange("_order")
     # Sorted, so that a task that runs again after a loss packs the same sequences.
-    return (text.repartition("_order").sortWithinPartitions("_order", "doc_id", "cluster")
+    return (dealt.sortWithinPartitions("_order", "doc_id", "cluster")
             .select("doc_id", "text", "source", "cluster").mapInArrow(pack, SCHEMA))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm.common import DOCUMENT_COLUMNS, read_table, stored
+from aerolake.llm.common import DOCUMENT_COLUMNS, read_table, stored, stored_order
 from aerolake.llm.line_quality import judge_quality, train_line_model
 from aerolake.llm.mixing import in_mixed_order, mix_sources
 from aerolake.llm.near_dedup import drop_near_duplicates
@@ -45,8 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack documents into sequences of one length."""
-    return pack_documents(docs)
+    """Pack documents into sequences of one length, in the order in which they are stored."""
+    return pack_documents(docs, order=stored_order())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
