@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 32
+SMALL_ROWS = 128  # up to so many vectors are all compared
 
 
 class PrefixForest:
@@ -34,31 +35,37 @@ class PrefixForest:
         weights = np.uint64(1) << np.arange(BITS - 1, -1, -1, dtype=np.uint64)
         return (bits * weights).sum(axis=2, dtype=np.uint64)
 
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """For each query the rows that share the longest prefixes: at least ``wanted`` entries
-        over all trees, and every row of the level reached."""
+    def candidates(self, queries: np.ndarray, own: np.ndarray, wanted: int, least: int):
+        """Each query's number with the rows that share the longest prefixes, but its ``own`` row (or -1).
+
+        They fill at least ``wanted`` entries over all trees and are at least ``least`` different
+        rows, or else all rows; every row of the level reached is among them.
+        """
         codes = self._codes(queries)
         trees = codes.shape[1]
-        low = np.zeros(codes.shape, dtype=np.int64)
-        high = np.full(codes.shape, len(self.sorted), dtype=np.int64)
+        own_entries = np.where(own >= 0, trees, 0)
         open_ = np.ones(len(queries), dtype=bool)
-        for level in range(BITS, 0, -1):  # ascend until enough rows share the first `level` bits
+        for level in range(BITS if len(self.sorted) > SMALL_ROWS else 0, 0, -1):
+            # Ascend until enough rows share the first `level` bits.
             rest = np.uint64(BITS - level)
             first = (codes[open_] >> rest) << rest
             last = first | ((np.uint64(1) << rest) - np.uint64(1))
             lo = np.stack([np.searchsorted(self.sorted[:, t], first[:, t], "left") for t in range(trees)], 1)
             hi = np.stack([np.searchsorted(self.sorted[:, t], last[:, t], "right") for t in range(trees)], 1)
-            done = (hi - lo).sum(axis=1) >= wanted
-            at = np.flatnonzero(open_)[done]
-            low[at], high[at] = lo[done], hi[done]
-            open_[at] = False
+            enough = (hi - lo).sum(axis=1) - own_entries[open_] >= wanted
+            for k, from_, to in zip(np.flatnonzero(open_)[enough], lo[enough], hi[enough]):
+                seen = np.zeros(len(self.sorted), dtype=bool)
+                for t in range(trees):
+                    seen[self.order[from_[t]:to[t], t]] = True
+                if own[k] >= 0:
+                    seen[own[k]] = False
+                if seen.sum() >= least:
+                    open_[k] = False
+                    yield k, np.flatnonzero(seen)
             if not open_.any():
                 break
-        for k in range(len(queries)):
-            seen = np.zeros(len(self.sorted), dtype=bool)
-            for t in range(trees):
-                seen[self.order[low[k, t]:high[k, t], t]] = True
-            yield np.flatnonzero(seen)
+        for k in np.flatnonzero(open_):
+            yield k, np.flatnonzero(np.arange(len(self.sorted)) != own[k])
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 48,
@@ -73,7 +80,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
     occurs twice counts once, with its smallest vector.  An empty table gives an empty result.
 
     ``wanted`` is the number of tree entries that ends the ascent, as a multiple of the rows in the
-    block; the rows behind them are fewer, since one row turns up in several trees.
+    block; the rows behind them are fewer, since one row turns up in several trees.  The ascent goes on
+    until there are ``k`` rows besides the query, so fewer come back only where there are no more.
     """
     def usable(df: DataFrame) -> DataFrame:
         e = F.col("embedding")
@@ -99,9 +107,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
             asked_ids, asked_matrix = wanted_rows.vec_id.to_numpy(), np.stack(wanted_rows.embedding.to_numpy())
             norms, asked_norms = _norms(matrix), _norms(asked_matrix)
             forest = PrefixForest(matrix / norms[:, None], trees, seed)
-            found_rows = forest.candidates(asked_matrix / asked_norms[:, None], int(wanted * len(data)) + k + 1)
-            for q, rows_ in enumerate(found_rows):
-                rows_ = rows_[ids[rows_] != asked_ids[q]]
+            own = np.minimum(np.searchsorted(ids, asked_ids), len(ids) - 1)
+            own = np.where(ids[own] == asked_ids, own, -1)
+            found_rows = forest.candidates(asked_matrix / asked_norms[:, None], own, int(wanted * len(data)) + k + 1, k)
+            for q, rows_ in found_rows:
                 score = (matrix[rows_] @ asked_matrix[q]) / norms[rows_] / asked_norms[q]
                 best = np.lexsort((ids[rows_], -score))[:k]
                 found["query_id"].append(np.full(len(best), asked_ids[q]))
