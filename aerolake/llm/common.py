@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,17 @@ def stored_order() -> Column:
     return F.struct(F.length(name).alias("length"), name.alias("name"), F.col("_metadata.row_index").alias("row"))
 
 
+def finite_vector(vector: Column, below: float = float("inf")) -> Column:
+    """True where a vector has components, and all are numbers smaller in size than ``below``."""
+    good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < below))
+    return F.coalesce((F.size(vector) > 0) & good, F.lit(False))
+
+
+def vector_matrix(column: pa.Array, dtype) -> np.ndarray:
+    """Vectors of one length in an Arrow list column as the rows of a matrix."""
+    return column.flatten().to_numpy().astype(dtype).reshape(len(column), -1)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all ids that is never trained on."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

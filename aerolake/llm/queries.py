@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import chat, line_quality, quality_classifier, toxicity
+from aerolake.llm.centroids import cluster_vectors
 from aerolake.llm.common import held_out, read_table
+from aerolake.llm.fingerprints import fingerprint, likeness
 from aerolake.llm.mixing import mix_sources
 from aerolake.llm.near_dedup import near_duplicate_classes
 from aerolake.llm.nearest import nearest_neighbours
 from aerolake.llm.packing import pack_documents
 from aerolake.llm.repeated_spans import remove_repeated_spans
 from aerolake.llm.secrets import KINDS, find_secrets, train_secret_model
+from aerolake.llm.successors import with_next_row
+from aerolake.llm.whitening import whiten_vectors
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +98,34 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "toxicity.score",
         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
         "toxicity.n_sentences", "toxicity.n_toxic", "toxicity.worst_start", "toxicity.worst_end", "toxicity.worst_score")
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """How far each document's fingerprint follows an edit of half its text.
+
+    The second half of each text is overwritten with the beginning of the next document.  The fingerprint is
+    compared with that of the edited text, which shares a half, and with that of the next document.
+    """
+    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_next_row(documents.withColumn("fingerprint", fingerprint(F.col("text"))), "doc_id", "text")
+    n_chars = F.length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = rows.select("doc_id", n_chars.cast("long").alias("n_chars"), "fingerprint", F.col("next.fingerprint").alias("next"),
+                         F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next.text", F.lit(1), half)).alias("edited"))
+    done = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                         fingerprint(F.col("edited")).alias("edited_fingerprint"), "next")
+    return done.select(*done.columns[:-1], likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                       likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of sixteen centroids to each vector, and how tight the clusters are."""
+    found = cluster_vectors(read_table(spark, root, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector along the eight strongest directions of all vectors, at unit variance."""
+    found = whiten_vectors(read_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))  # null where 64 bits do not hold it
