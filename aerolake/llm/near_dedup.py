@@ -7,17 +7,21 @@ similarity; plain MinHash ignores order.  Texts that agree on any sketch are can
 accepted when a banded alignment of their shingle sequences matches at least 0.8 of all shingles.
 
 Identical texts are one node throughout, so a text copied to a third of the corpus costs no more
-than a single one.  Within a bucket texts are compared with a few pivots at a time.  New pivots follow
-until every two texts of the bucket were compared or are in one class, so a large group of near copies
-takes linear work; only texts that share a sketch but are no near copies are all compared.
+than a single one.  Texts that share a sketch form a bucket, which is settled in two steps:
+
+* All are compared with its most central text, the one that meets most others in all of its buckets.  In a
+  group of edited copies that is the original or close to it, so most of the group becomes one class.
+* Where classes are left, texts are compared that share one of their rarest shingles.  Two texts with 0.8 of
+  their shingles in common must do so, however the rest is chosen, so no link is lost.  Texts that share
+  only a common passage, or were edited too much, do not meet, and no pairs are made of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,24 +34,31 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_SHINGLES = 5
-PIVOTS = 4  # per bucket in the first round after the two shared ones; each round has four times as many
+GROUP = 1000  # texts that meet one centre in a task
+BAND = 1.02  # lengths within this ratio are of one band
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def numbered(sequence: np.ndarray) -> np.ndarray:
+    """Shingles told apart by how often each occurred before."""
+    n = len(sequence)
+    order = np.argsort(sequence, kind="stable")
+    ranked = sequence[order]
+    starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    if len(starts) == n:
+        return sequence
+    occurrence = np.empty(n, dtype=np.uint64)
+    occurrence[order] = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
+    return np.where(occurrence > 0, mix(sequence + occurrence), sequence)
+
+
 def order_sketches(sequence: np.ndarray) -> np.ndarray:
     """The sketches of a shingle sequence, each folded to one number."""
     n = len(sequence)
     if not n:
         return np.zeros(0, dtype=np.uint64)
-    order = np.argsort(sequence, kind="stable")
-    ranked = sequence[order]
-    starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    if len(starts) < n:  # label repeated shingles with their occurrence number
-        counts = np.diff(np.append(starts, n))
-        occurrence = np.empty(n, dtype=np.uint64)
-        occurrence[order] = np.arange(n) - np.repeat(starts, counts)
-        sequence = np.where(occurrence > 0, mix(sequence + occurrence), sequence)
+    sequence = numbered(sequence)
     take = min(SKETCH_SHINGLES, n)
     out = np.zeros(SKETCHES, dtype=np.uint64)
     step = max(1, (1 << 18) // n)  # sketches worked out at once, to bound memory
@@ -125,78 +136,107 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["text_id", "sketch", "size"])
 
 
-def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        known: dict[int, np.ndarray] = {}
-
-        def sequence(text_id: int, text: str) -> np.ndarray:
-            if text_id not in known:
-                data = np.frombuffer(text.encode(), dtype=np.uint8)
-                known[text_id] = shingles(word_hashes(data), SHINGLE_WORDS)
-            return known[text_id]
-
-        keep = [aligned_similarity(sequence(a, x), sequence(b, y)) > 0
-                for a, x, b, y in zip(batch.a, batch.a_text, batch.b, batch.b_text)]
-        yield batch.loc[keep, ["a", "b"]]
-
-
 def _text_id() -> Column:
     """The same number for identical texts; null for texts without a word."""
     return F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))
 
 
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near copies of each centre among the texts that follow it; a centre has no ``text_id``."""
+    centre = None
+    for batch in batches:
+        found = []
+        for centre_id, text_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            sequence = shingles(word_hashes(text_bytes(text)), SHINGLE_WORDS)
+            if text_id is None:
+                centre = sequence
+            elif aligned_similarity(sequence, centre) > 0:
+                found.append((text_id, centre_id))
+        yield pa.RecordBatch.from_pydict({c: pa.array([pair[k] for pair in found], pa.int64()) for k, c in enumerate("ab")})
+
+
 def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are near copies."""
-    wanted = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
+    """The pairs ``a``, ``b`` whose texts are near copies.
+
+    The text of ``b`` is sent once to each group of up to about ``GROUP`` texts that it is compared with.
+    """
+    groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
     # The ids grow with the corpus, so they are never broadcast, however few they are at first.
-    wanted_texts = stored(texts.join(wanted.hint("merge"), "text_id", "left_semi").groupBy("text_id")
-                          .agg(F.first("text").alias("text")), "texts")
-    first, second = (wanted_texts.select(F.col("text_id").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "a_text", "b", "b_text").mapInPandas(
-        _verified, "a long, b long")
+    centres = (groups.select(F.col("b").alias("text_id"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"))
+               .join(texts.hint("merge"), "text_id").select(F.col("text_id").alias("b"), "part", F.lit(None).cast("long").alias("a"), "text"))
+    others = (pairs.join(groups.hint("merge"), "b").select("b", F.pmod(F.xxhash64("a"), F.col("groups")).cast("int").alias("part"), F.col("a").alias("text_id"))
+              .join(texts.hint("merge"), "text_id").select("b", "part", F.col("text_id").alias("a"), "text"))
+    return (centres.union(others).repartition("b", "part").sortWithinPartitions("b", "part", F.col("a").asc_nulls_first())
+            .select("b", "a", "text").mapInArrow(_links, "a long, b long"))
 
 
-def _pairs(members: DataFrame, pivots: DataFrame, open_: Column | None = None) -> DataFrame:
-    """Members of a bucket with its pivots where ``open_`` holds and their lengths allow a near copy."""
-    sizes = F.least("size", "pivot.size") >= F.lit(SIMILARITY) * F.greatest("size", "pivot.size")
-    different = F.col("text_id") != F.col("pivot.text_id")
-    return (members.join(pivots, "sketch").where(sizes & different & (F.lit(True) if open_ is None else open_))
-            .select(F.least("text_id", "pivot.text_id").alias("a"), F.greatest("text_id", "pivot.text_id").alias("b")))
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Each text with the most central one of every bucket it is in, where their lengths allow a near copy."""
+    sizes = members.groupBy("sketch").count()
+    met = members.join(sizes, "sketch").groupBy("text_id").agg(F.sum("count").alias("met"))
+    central = (members.join(met, "text_id").groupBy("sketch").agg(F.max(F.struct("met", "text_id", "size")).alias("centre")))
+    near = F.least("size", "centre.size") >= F.lit(SIMILARITY) * F.greatest("size", "centre.size")
+    return (members.join(central, "sketch").where(near & (F.col("text_id") != F.col("centre.text_id")))
+            .select(F.col("text_id").alias("a"), F.col("centre.text_id").alias("b")).distinct())
+
+
+def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text_id, root, text in zip(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)):
+            found = numbered(shingles(word_hashes(text_bytes(text)), SHINGLE_WORDS))
+            columns = [np.full(len(found), text_id), np.full(len(found), root), np.full(len(found), len(found), dtype=np.int32), found.view(np.int64)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["text_id", "root", "size", "shingle"])
+
+
+def _rare_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs of different classes that can be near copies, by their rarest shingles.
+
+    Of two texts with n and m shingles, o must be in both.  Put all shingles in one order: then the first
+    n - o + 1 of one text and the first m - o + 1 of the other have a member in common.  With rare ones first that
+    member says much.  o depends on both lengths, so texts meet by bands of lengths.
+    """
+    rows = stored(texts.mapInArrow(_shingle_batches, "text_id long, root long, size int, shingle long"), "shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    by_text = Window.partitionBy("text_id")
+    # Shingles of one text only come first, and need no row.
+    place = F.col("size") - F.count("*").over(by_text) + F.row_number().over(by_text.orderBy("n", "shingle"))
+    size = F.col("size")
+    least = lambda m: F.ceil(F.lit(SIMILARITY / (1 + SIMILARITY)) * (size + m) - 1e-6)
+    first = rows.join(common.hint("merge"), "shingle").withColumn("place", place).where(
+        F.col("place") <= size - least(SIMILARITY * size) + 1)
+    band = lambda n: F.floor(F.log(n) / F.lit(math.log(BAND)) + 1e-9).cast("int")
+    wanted = F.explode(F.sequence(band(F.greatest(SIMILARITY * size, F.lit(1.0))), band(size / SIMILARITY)))
+    shortest = F.greatest(F.pow(F.lit(BAND), F.col("other")) * (1 - 1e-6), SIMILARITY * size)
+    key = ["shingle", "low", "high"]
+    placed = stored(first.withColumn("own", band(size)).withColumn("other", wanted).where(F.col("place") <= size - least(shortest) + 1)
+                    .select("shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                            "own", "other", "text_id", "root"), "rare")
+    # Texts of the largest class need not look for others: the others look for them.
+    classes = (placed.groupBy(*key, "root").agg(F.count("*").alias("n")).groupBy(*key)
+               .agg(F.count("*").alias("classes"), F.max(F.struct("n", "root"))["root"].alias("largest")).where("classes > 1"))
+    looking = placed.join(classes, key).where("root != largest").select(
+        *key, F.col("own").alias("other"), F.col("other").alias("own"), F.col("text_id").alias("seeker"), F.col("root").alias("seeker_root"))
+    return (looking.join(placed, [*key, "own", "other"]).where("root != seeker_root")
+            .select(F.least("text_id", "seeker").alias("a"), F.greatest("text_id", "seeker").alias("b")).distinct())
 
 
 def _linked_texts(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """``node, root`` for every text with a near copy among those that share a sketch with it."""
-    member = F.struct("text_id", "size")
-    # The same two pivots in every bucket of a group: most of its pairs coincide.
-    ends = (sketches.groupBy("sketch").agg(F.min(member).alias("low"), F.max(member).alias("high"))
-            .where("low.text_id < high.text_id"))
-    pairs = stored(_pairs(sketches, ends.select("sketch", F.explode(F.array("low", "high")).alias("pivot"))).distinct(), "pairs")
-    roots = connected_components(_compared(texts, pairs))
-    rest = stored(sketches.join(ends, "sketch").where("text_id != low.text_id and text_id != high.text_id")
-                  .select("sketch", "text_id", "size").distinct(), "sketches")
-    pivots_each = PIVOTS
-    while True:
-        classed = rest.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
-            "root", F.coalesce("root", "text_id"))
-        # Pairs within the largest class of a bucket need no comparison, so it gives no pivots.
-        largest = (classed.groupBy("sketch", "root").agg(F.count("*").alias("n")).groupBy("sketch")
-                   .agg(F.count("*").alias("classes"), F.max(F.struct("n", "root"))["root"].alias("largest")).where("classes > 1"))
-        rest = stored(classed.join(largest, "sketch").select("sketch", "text_id", "size", "root", "largest"), "sketches")
-        if rest.isEmpty():
-            return roots
-        turn = Window.partitionBy("sketch").orderBy(F.xxhash64("text_id", "sketch"), "text_id")
-        pivots = stored(rest.where("root != largest").withColumn("turn", F.row_number().over(turn))
-                        .where(F.col("turn") <= pivots_each)
-                        .select("sketch", F.struct("text_id", "size", "root").alias("pivot")), "pivots")
-        fresh = stored(_pairs(rest, pivots, F.col("root") != F.col("pivot.root")).distinct()
-                       .join(pairs, ["a", "b"], "left_anti"), "pairs")
-        links = stored(_compared(texts, fresh), "links")
-        if not links.isEmpty():
-            roots = stored(connected_components(links.union(roots.select("node", "root"))), "classes")
-        pairs = pairs.union(fresh)
-        done = pivots.select("sketch", F.col("pivot.text_id").alias("text_id"))
-        rest = rest.select("sketch", "text_id", "size").join(done, ["sketch", "text_id"], "left_anti")
-        pivots_each *= 4
+    shared = sketches.groupBy("sketch").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
+    members = stored(sketches.join(shared.select("sketch").hint("merge"), "sketch").distinct(), "sketches")
+    wanted = members.select("text_id").distinct()
+    texts = stored(texts.join(wanted.hint("merge"), "text_id", "left_semi").groupBy("text_id")
+                   .agg(F.first("text").alias("text")), "texts")
+    links = stored(_compared(texts, stored(_central_pairs(members), "pairs")), "links")
+    roots = stored(connected_components(links), "classes")
+
+    classed = members.join(roots.withColumnRenamed("node", "text_id").hint("merge"), "text_id", "left").withColumn(
+        "root", F.coalesce("root", "text_id"))
+    mixed = classed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("sketch")
+    unsettled = classed.join(mixed.hint("merge"), "sketch").select("text_id", "root").distinct()
+    rest = texts.join(unsettled.hint("merge"), "text_id").select("text_id", "root", "text")
+    more = stored(_compared(texts, stored(_rare_pairs(rest), "pairs")), "links")
+    return roots if more.isEmpty() else connected_components(more.union(links))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
