@@ -29,7 +29,7 @@ from aerolake.session import apply_engine_conf, new_work_folder
 from aerolake.sources import messages, payloads, tables
 from aerolake.sources.staging import clean_staging as clean_raw_staging
 from aerolake.sources.staging import scan_staging, typed_staging, write_staging
-from aerolake.sources.store import CompactedMart, FactTable, HistoryTable, MartStore
+from aerolake.sources.store import FactTable, HistoryTable, MartStore
 from aerolake.streaming import refresh_stream
 from aerolake.streaming.sources import table_stream
 from aerolake.streaming.staging_stream import stream_to_staging as start_landing
@@ -530,10 +530,11 @@ def query_marts(spark: SparkSession, root: str, sql: str = serving.FLIGHT_CONTEX
 def compact_marts(spark: SparkSession, root: str) -> DataFrame:
     """The stored versions of the current-flights mart rewritten to one row per aircraft."""
     _setup(spark)
-    versions = spark.read.parquet(tables.table_path(root, "flight_mart_versions"))
-    mart = CompactedMart(spark, new_work_folder(spark, "compacted"), versions)
-    mart.compact(["icao24"], clock.run_clock(spark))
-    return mart.read()
+    name, as_of = "mart_flights_current", clock.run_clock(spark)
+    store = MartStore(spark, new_work_folder(spark, "compacted"))
+    store.adopt(name, tables.table_path(root, "flight_mart_versions"), as_of)
+    store.compact(name, as_of)
+    return store.versions(name)
 
 
 # ---- streams (run to completion over what is available) ---------------------------

@@ -97,6 +97,27 @@ def near_airports(positions: DataFrame, airports: DataFrame, radius_km: float =
     return pairs.where(cond).drop("cell_lat", "cell_lon", "airport_lat", "airport_lon")
 
 
+def with_airports_near(positions: DataFrame, airports: DataFrame, radius_km: float = 50.0,
+                       box_deg: float = 0.5) -> DataFrame:
+    """Add ``airports_near``: the airports of :func:`near_airports` as an array, empty or null if there are none.
+
+    Each grid cell lists its airports, so every position is kept and none is multiplied.
+    """
+    nearby = (airport_cells(airports, radius_km, box_deg).groupBy("cell_lat", "cell_lon")
+              .agg(F.collect_list(F.struct("airport_iata", "airport_name", "airport_lat", "airport_lon")).alias("_nearby")))
+
+    def near(a: Column) -> Column:
+        lat, lon = a["airport_lat"], a["airport_lon"]
+        return (F.col("latitude").between(lat - F.lit(box_deg), lat + F.lit(box_deg))
+                & F.col("longitude").between(lon - F.lit(box_deg), lon + F.lit(box_deg))
+                & (haversine_km(F.col("latitude"), F.col("longitude"), lat, lon) <= F.lit(radius_km)))
+
+    found = F.transform(F.filter("_nearby", near), lambda a: F.struct(a["airport_iata"].alias("airport_iata"),
+                                                                      a["airport_name"].alias("airport_name")))
+    return (_with_cell(positions, wrap=False).join(nearby, ["cell_lat", "cell_lon"], "left")
+            .withColumn("airports_near", found).drop("cell_lat", "cell_lon", "_nearby"))
+
+
 def far_from_airports(positions: DataFrame, airports: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """Positions with no airport closer than ``radius_km`` (exactly the radius counts as far).
 

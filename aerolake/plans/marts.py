@@ -6,6 +6,7 @@ Each mart is a lazy plan over the fact (and history or airports); see
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark import StorageLevel
@@ -13,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.numeric import round_half_even
-from aerolake.functions.timefn import as_utc, ts_lit, utc_date
+from aerolake.functions.timefn import as_utc, floor_hour, ts_lit, utc_date
 from aerolake.operators.aggregates import (aircraft_per_airport_hour, aircraft_per_region,
                                            airline_aggregates)
 from aerolake.operators.dedupe import keep_first, latest_positions
 from aerolake.operators.history import current_versions
 from aerolake.operators.slices import (located_by_hour, low_flying_states, recent_states,
                                        states_today)
-from aerolake.operators.spatial import far_from_airports, near_airports
+from aerolake.operators.spatial import far_from_airports, near_airports, with_airports_near
 from aerolake.operators.speed import above_speed_threshold, cap_speed_outliers, speed_threshold
-from aerolake.schemas import MART_COLUMNS, MART_KEYS
+from aerolake.schemas import FACT_COLUMNS, MART_COLUMNS, MART_KEYS
+from aerolake.session import new_work_folder
 from aerolake.sources.store import MartStore
 
 LOW_ALTITUDE, UNUSUAL_SPEED = "low_altitude", "unusual_speed"
@@ -188,35 +190,93 @@ def build_marts(fact: DataFrame, history: DataFrame, airports: DataFrame, as_of,
     }
 
 
+def mart_slices(fact: DataFrame, airports: DataFrame, as_of, dates: list | None = None) -> DataFrame:
+    """The positions that any mart of a run needs, each with what it is needed for.
+
+    ``recent`` and ``today`` mark the slices of the current and the daily marts, and ``airports_near`` lists
+    the airports at which a position counts, for event dates in ``dates`` only, if given.  Positions
+    that count at airports alone keep no more than the aircraft and the event time.
+    """
+    as_of = as_utc(as_of)
+    midnight = int(as_of.replace(hour=0, minute=0, second=0, microsecond=0).timestamp())
+    recent = F.col("ingestion_ts") >= ts_lit(as_of - dt.timedelta(minutes=15))
+    today = F.col("time_position") >= F.lit(midnight)
+    counted = F.col("time_position").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    if dates is not None:
+        counted = counted & utc_date(F.timestamp_seconds("time_position")).isin(dates)
+    needed = fact.select(*FACT_COLUMNS).where(recent | today | counted)
+    rows = (with_airports_near(needed, airports)
+            .withColumns({"recent": F.coalesce(recent, F.lit(False)), "today": F.coalesce(today, F.lit(False)),
+                          "airports_near": F.when(counted & (F.size("airports_near") > 0), F.col("airports_near"))})
+            .where(F.col("recent") | F.col("today") | F.col("airports_near").isNotNull()))
+    whole = F.col("recent") | F.col("today")
+    return rows.select(*[F.col(c) if c in ("icao24", "time_position") else F.when(whole, F.col(c)).alias(c) for c in FACT_COLUMNS],
+                       "recent", "today", "airports_near")
+
+
+def traffic_of_slices(slices: DataFrame, as_of) -> DataFrame:
+    """The airport traffic mart from :func:`mart_slices`."""
+    pairs = slices.select("icao24", floor_hour(F.timestamp_seconds("time_position")).alias("hour"),
+                          F.explode("airports_near").alias("a")).select("icao24", "hour", "a.*")
+    return aircraft_per_airport_hour(pairs).withColumn("updated_at", ts_lit(as_of)).select(
+        *MART_COLUMNS["mart_airport_traffic_hourly"])
+
+
+def changed_traffic(counted: DataFrame, stored: DataFrame, as_of, dates: list | None) -> DataFrame:
+    """The rows of ``counted`` that differ from the stored mart; hours that are gone get the count 0.
+
+    ``counted`` holds all hours of the event dates ``dates`` (None: all dates).
+    """
+    if dates is not None:
+        stored = stored.where(utc_date(F.col("hour")).isin(dates))
+    keys = ["airport_iata", "hour"]
+    now, before = counted.alias("now"), stored.alias("before")
+    pairs = now.join(before, [F.col(f"now.{k}") == F.col(f"before.{k}") for k in keys], "full")
+    either = lambda c: F.coalesce(F.col(f"now.{c}"), F.col(f"before.{c}")).alias(c)
+    count = F.coalesce("now.unique_aircraft", F.lit(0))
+    return pairs.where(~count.eqNullSafe(F.col("before.unique_aircraft"))).select(
+        either("airport_iata"), either("airport_name"), either("hour"), count.cast("bigint").alias("unique_aircraft"),
+        ts_lit(as_of).alias("updated_at"))
+
+
 def refresh_marts(spark: SparkSession, fact: DataFrame, history: DataFrame, airports: DataFrame,
-                  store: MartStore, as_of) -> DataFrame:
-    """Build the five marts at ``as_of`` from one read of each detail slice and upsert each.
-
-    The fact is read once per slice it feeds: the whole history once for the
-    airport mart (four columns, pruned at the scan), today's rows once for the
-    airline mart, and the 15-minute slice once, persisted, for the four marts
-    that share it.  Caching the whole fact instead would hold the entire table
-    in executor memory and disk, which costs more than a pruned scan.  The run
-    is committed to the store's run log after all marts are written.  Returns
-    ``mart_name, row_count, stored_count``.
+                  store: MartStore, as_of, dates: list | None = None, most_parts: int = 24) -> DataFrame:
+    """Build the five marts at ``as_of`` from one read of the fact and upsert each.
+
+    A single scan keeps the positions that some mart needs (:func:`mart_slices`) in a work table that all marts are
+    built from.  Of the traffic mart only hours whose count changed are written.  ``dates`` names the
+    UTC event dates on which positions were added or replaced since the store's last run, so that older
+    ones are not counted again; None counts all.  The run shows once all marts are written, and marts
+    in ``most_parts`` parts or more are then compacted.  Returns ``mart_name, row_count, stored_count``;
+    ``row_count`` of the traffic mart is that of the hours counted.
     """
     as_of = as_utc(as_of)
-    recent = recent_states(fact, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    history = history.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_work_folder(spark, "mart-slices")
+    mart_slices(fact, airports, as_of, dates).write.parquet(path)
+    slices = spark.read.parquet(path)
+    recent = slices.where("recent").select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     run = store.next_run()
+    plans = build_marts(slices.where("today").select(*FACT_COLUMNS), history, airports, as_of, recent)
+    plans["mart_airport_traffic_hourly"] = traffic_of_slices(slices, as_of)
     counts = []
     try:
-        for name, plan in build_marts(fact, history, airports, as_of, recent).items():
+        for name, plan in plans.items():
             plan = plan.persist(StorageLevel.MEMORY_AND_DISK)
             row_count = plan.count()
-            rows = stored_anomalies(plan) if name == "mart_flight_anomalies" else plan
+            if name == "mart_flight_anomalies":
+                rows = stored_anomalies(plan)
+            elif name == "mart_airport_traffic_hourly":
+                rows = changed_traffic(plan, store.read(name), as_of, dates)
+            else:
+                rows = plan
             store.upsert(name, rows, run)
             plan.unpersist()
             counts.append((name, row_count))
         store.commit_run(run, as_of)
     finally:
         recent.unpersist()
-        history.unpersist()
+    for name in plans:
+        store.compact(name, as_of, parts=most_parts)
     result = [(name, n, store.read(name).count()) for name, n in counts]
     return spark.createDataFrame(result, "mart_name string, row_count bigint, stored_count bigint")
 

@@ -6,16 +6,19 @@ There is no table format here, so updates follow three rules:
   new version folder and becomes visible only when its version is appended to
   the table's commit log, after the fact;
 * the fact only grows: unseen rows are appended, partitioned by event date;
-* a mart is upserted by appending the run's rows with a run number; readers
-  keep, per key, the row with the greatest ``updated_at`` (then run number),
-  and nothing is ever deleted.
+* a mart is upserted by writing the run's rows to a folder of its own.  A commit lists the folders
+  that make up every mart, so a run shows whole or not at all.  Readers keep, per key, the row with the
+  greatest ``updated_at`` (then run number).  Compaction merges the folders of a mart into one and commits
+  that in their place; an interrupted one changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -131,56 +134,112 @@ class FactTable:
 
 
 class MartStore:
-    """Keyed marts stored as appended versions, read back newest-per-key."""
+    """Keyed marts as folders of appended rows, read back newest-per-key as some commit left them.
+
+    One process writes at a time; others may read meanwhile.  Folders that no commit lists are invisible, and
+    those that a compaction replaced stay for readers that still use them.
+    """
+
+    _COMMITS = ("version BIGINT, run BIGINT, as_of TIMESTAMP, committed_at TIMESTAMP, "
+                "parts ARRAY<STRUCT<mart: STRING, path: STRING>>")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.runs = CommitLog(spark, f"{self.root}/_runs")
+        self._log, self._written = f"{self.root}/_commits", {}
+
+    def state(self, version: int | None = None) -> Row | None:
+        """The last commit, or the one numbered ``version``: ``version, run, parts``; None before the first."""
+        log = read_or_none(lambda p: self.spark.read.schema(self._COMMITS).json(p), self._log)
+        if log is None:
+            return None
+        if version is not None:
+            log = log.where(F.col("version") == version)
+        return log.orderBy(F.desc("version")).select("version", "run", "parts").first()
+
+    def _commit(self, run: int, as_of, parts: list[tuple[str, str]]) -> None:
+        before = self.state()
+        entry = self.spark.createDataFrame([(0 if before is None else before.version + 1, run, parts)],
+                                           "version BIGINT, run BIGINT, parts ARRAY<STRUCT<mart: STRING, path: STRING>>")
+        (entry.withColumns({"as_of": ts_lit(as_of), "committed_at": F.current_timestamp()})
+         .coalesce(1).write.mode("append").json(self._log))
+
+    def _parts(self) -> list[tuple[str, str]]:
+        before = self.state()
+        return [] if before is None else [(p.mart, p.path) for p in before.parts]
 
     def next_run(self) -> int:
-        current, _ = self.runs.latest()
-        return 0 if current is None else current + 1
+        before = self.state()
+        return 0 if before is None else before.run + 1
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        path, by = f"{self.root}/{name}/part={uuid.uuid4().hex}", []
+        if name in MART_MONTH_COLUMN:
+            column = MART_MONTH_COLUMN[name]
+            rows, by = rows.withColumn("month", yyyymm(F.col(column), dict(rows.dtypes)[column] == "date")), ["month"]
+        rows.write.partitionBy(*by).parquet(path)
+        return path
 
     def upsert(self, name: str, rows: DataFrame, run: int) -> bool:
-        """Append one run's rows of mart ``name``; an empty frame writes nothing."""
+        """Write one run's rows of mart ``name``, to be seen once the run is committed; none write nothing."""
         if rows.isEmpty():
             return False
-        out = rows.select(*MART_COLUMNS[name]).withColumn("_run", F.lit(run).cast("bigint"))
-        writer_cols = []
-        if name in MART_MONTH_COLUMN:
-            col = MART_MONTH_COLUMN[name]
-            out = out.withColumn("month", yyyymm(F.col(col), dict(out.dtypes)[col] == "date"))
-            writer_cols = ["month"]
-        out.write.mode("append").partitionBy(*writer_cols).parquet(f"{self.root}/{name}")
+        rows = rows.select(*MART_COLUMNS[name]).withColumn("run_id", F.lit(run).cast("bigint"))
+        self._written.setdefault(run, []).append((name, self._write(name, rows)))
         return True
 
     def commit_run(self, run: int, as_of) -> None:
-        self.runs.commit(run, as_of)
-
-    def versions(self, name: str) -> DataFrame | None:
-        return read_or_none(lambda p: self.spark.read.parquet(p), f"{self.root}/{name}")
-
-    def read(self, name: str) -> DataFrame:
-        """The mart as stored: per key the version with the greatest updated_at, then run."""
-        versions = self.versions(name)
+        """Show all rows of a run at once."""
+        self._commit(run, as_of, self._parts() + self._written.pop(run, []))
+
+    def adopt(self, name: str, path: str, as_of) -> None:
+        """Take rows stored elsewhere, with their ``run_id``, as part of a mart; they stay where they are."""
+        last = self.spark.read.parquet(path).agg(F.max("run_id")).first()[0]
+        self._commit(max(self.next_run() - 1, last or 0), as_of, [*self._parts(), (name, path)])
+
+    def versions(self, name: str, version: int | None = None) -> DataFrame | None:
+        """All stored rows of a mart with their ``run_id``, and the number of ``versions`` each stands for."""
+        state = self.state(version)
+        paths = [p.path for p in state.parts if p.mart == name] if state else []
+        if not paths:
+            return None
+        base = f"{self.root}/{name}"
+        own = [p for p in paths if p.startswith(f"{base}/part=")]
+        reader = self.spark.read.schema(f"{_MART_TYPES[name]}, run_id bigint, versions bigint")
+        found = [reader.parquet(p) for p in paths if p not in own] + ([reader.option("basePath", base).parquet(*own)] if own else [])
+        columns = [*MART_COLUMNS[name], "run_id", F.coalesce("versions", F.lit(1)).alias("versions")]
+        return reduce(DataFrame.unionByName, [rows.select(*columns) for rows in found])
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The mart as the last commit (or an earlier ``version``) left it, one row per key."""
+        versions = self.versions(name, version)
         if versions is None:
             return empty_mart(self.spark, name)
-        return latest_versions(versions, MART_KEYS[name]).select(*MART_COLUMNS[name])
+        rows = latest_versions(versions, MART_KEYS[name]).select(*MART_COLUMNS[name])
+        # An hour that lost its last aircraft is stored as nought.
+        return rows.where("unique_aircraft > 0") if "unique_aircraft" in rows.columns else rows
 
     def last_run(self, name: str) -> DataFrame:
         """Only the rows that the last committed run stored."""
-        run, _ = self.runs.latest()
-        versions = self.versions(name)
-        if versions is None or run is None:
+        state, versions = self.state(), self.versions(name)
+        if versions is None:
             return empty_mart(self.spark, name)
-        return latest_versions(versions.where(F.col("_run") == run), MART_KEYS[name]).select(*MART_COLUMNS[name])
+        return latest_versions(versions.where(F.col("run_id") == state.run), MART_KEYS[name]).select(*MART_COLUMNS[name])
+
+    def compact(self, name: str, as_of, parts: int = 1) -> bool:
+        """Merge the folders of a mart into one with a row per key; False if it has ``parts`` of them at most."""
+        others = [p for p in self._parts() if p[0] != name]
+        if len(self._parts()) - len(others) < max(parts, 1):
+            return False
+        merged = compacted(self.versions(name), MART_KEYS[name])
+        self._commit(self.next_run() - 1, as_of, [*others, (name, self._write(name, merged))])
+        return True
 
 
-def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row with the greatest ``updated_at``, then the greatest ``_run``."""
+def latest_versions(versions: DataFrame, keys: list[str], run: str = "run_id") -> DataFrame:
+    """Per key, the row with the greatest ``updated_at``, then the greatest run."""
     order = [F.col("updated_at").desc()]
-    if "_run" in versions.columns:
-        order.append(F.col("_run").desc())
+    if run in versions.columns:
+        order.append(F.col(run).desc())
     w = Window.partitionBy(*keys).orderBy(*order)
     return versions.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
@@ -197,27 +256,6 @@ def compacted(versions: DataFrame, keys: list[str], run: str = "run_id") -> Data
             .agg(newest.alias("row"), F.sum(weight).cast("bigint").alias("versions")).select("row.*", "versions"))
 
 
-class CompactedMart:
-    """A mart as one row per key, rewritten whole; a commit makes a rewrite visible.
-
-    Until then, and if a rewrite is interrupted, readers see the rows before it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, versions: DataFrame):
-        self.spark, self.path, self.versions = spark, path.rstrip("/"), versions
-        self.log = CommitLog(spark, f"{self.path}/_commits")
-
-    def read(self) -> DataFrame:
-        version, _ = self.log.latest()
-        return self.versions if version is None else self.spark.read.parquet(f"{self.path}/v={version:09d}")
-
-    def compact(self, keys: list[str], as_of) -> None:
-        current, _ = self.log.latest()
-        version = 0 if current is None else current + 1
-        compacted(self.read(), keys).write.mode("overwrite").parquet(f"{self.path}/v={version:09d}")
-        self.log.commit(version, as_of)
-
-
 _MART_TYPES = {
     "mart_flights_current": "icao24 string, callsign string, airline_code string, longitude double, "
                             "latitude double, baro_altitude double, velocity double, true_track double, "

@@ -32,6 +32,7 @@ from aerolake.sources.store import MartStore, read_or_none
 from aerolake.streaming.staging_stream import write_batch_output
 
 TRAFFIC_MART = "mart_airport_traffic_hourly"
+MOST_PARTS = 24  # batches stored before they are merged
 
 
 def near_airport_hours(staged_raw: DataFrame, airports: DataFrame) -> DataFrame:
@@ -50,7 +51,11 @@ def _upsert_traffic(counts: DataFrame, batch_id: int, store: MartStore) -> None:
                          F.current_timestamp().alias("updated_at"))
     rows = rows.persist()  # the store looks whether there are rows before it writes them
     try:
+        # A replayed batch is stored again under the same number, with the same rows.
         store.upsert(TRAFFIC_MART, rows, batch_id)
+        now = dt.datetime.now(dt.timezone.utc)
+        store.commit_run(batch_id, now)
+        store.compact(TRAFFIC_MART, now, parts=MOST_PARTS)
     finally:
         rows.unpersist()
 

@@ -24,6 +24,7 @@ from aerolake.plans.marts import refresh_marts
 from aerolake.schemas import CLEAN_STAGING_COLUMNS, CLEAN_STAGING_SCHEMA
 from aerolake.sources.staging import clean_staging
 from aerolake.sources.store import FactTable, HistoryTable, MartStore, read_or_none
+from aerolake.streaming.marts_stream import TRAFFIC_MART
 from aerolake.streaming.staging_stream import BATCH_COLUMN, write_batch_output
 
 LANDED_SCHEMA = T.StructType(CLEAN_STAGING_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType()),
@@ -48,7 +49,8 @@ class DetailRefresher:
         finally:
             batch.unpersist()
 
-    def _refresh_fact(self, landed: DataFrame, batch_id: int) -> None:
+    def _refresh_fact(self, landed: DataFrame, batch_id: int) -> list[dt.date]:
+        """Replace the positions of all event dates that the batch touches; those dates."""
         touched = landed.where(F.col(BATCH_COLUMN) == batch_id).select(EVENT_DATE).distinct().collect()
         dates = [r[0] for r in touched if r[0] is not None]
         of_dates = F.col(EVENT_DATE).isin(dates)
@@ -56,6 +58,7 @@ class DetailRefresher:
             of_dates = of_dates | F.col(EVENT_DATE).isNull()
         observations = enrich(dedupe_observations(landed.where(of_dates)))
         self.fact.replace_dates(unseen_facts(observations, event_date(self.base), dates))
+        return dates
 
     def _refresh_history(self, landed: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
         """Merge the newest report of every aircraft seen so far; a late, older report changes nothing."""
@@ -73,9 +76,11 @@ class DetailRefresher:
     def refresh(self, batch: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
         self._land(batch, batch_id)
         landed = read_or_none(lambda p: self.spark.read.schema(LANDED_SCHEMA).parquet(p), f"{self.path}/landed")
-        self._refresh_fact(landed, batch_id)
+        dates = self._refresh_fact(landed, batch_id)
         self._refresh_history(landed, batch_id, as_of)
-        refresh_marts(self.spark, self.fact.read(), self.history.read(), self.airports, self.marts, as_of)
+        # The first run counts airport traffic over all dates, later ones over those whose positions changed.
+        refresh_marts(self.spark, self.fact.read(), self.history.read(), self.airports, self.marts, as_of,
+                      dates if self.marts.state() else None)
 
 
 def stream_marts(staged_raw: DataFrame, refresher: DetailRefresher, checkpoint: str,
@@ -90,7 +95,10 @@ def stream_marts(staged_raw: DataFrame, refresher: DetailRefresher, checkpoint:
 
 
 def mart_figures(store: MartStore) -> DataFrame:
-    """The rows of all five marts that the last run stored, in one shape: what, when, and its main figure."""
+    """All five marts after the last run, in one shape: what, when, and its main figure.
+
+    Rows that only earlier runs produced are left out; of airport traffic a run writes only what changed, so all is read.
+    """
     details = F.coalesce(*[F.get_json_object("details", f"$.{name}") for name in ("baro_altitude", "velocity")])
     shapes = {
         "mart_flights_current": ("icao24", "last_seen", F.col("origin_country"), F.col("velocity")),
@@ -101,7 +109,7 @@ def mart_figures(store: MartStore) -> DataFrame:
     }
     out = None
     for name, (entity, moment, label, value) in shapes.items():
-        rows = store.last_run(name).select(
+        rows = (store.read(name) if name == TRAFFIC_MART else store.last_run(name)).select(
             F.lit(name).alias("mart_name"), F.col(entity).alias("entity"),
             F.col(moment).cast("timestamp").alias("moment"), label.alias("label"), value.cast("double").alias("value"))
         out = rows if out is None else out.unionByName(rows)
