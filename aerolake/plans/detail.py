@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.timefn import as_utc, ts_lit
-from aerolake.operators.dedupe import dedupe_observations, latest_attributes
+from aerolake.functions.timefn import as_utc, floor_hour, ts_lit
+from aerolake.operators.dedupe import dedupe_observations, latest_attributes, newest_reports
 from aerolake.operators.facts import enrich, event_dates, unseen_facts
-from aerolake.operators.history import merge_aircraft_dim
-from aerolake.sources.staging import clean_staging
-from aerolake.sources.store import FactTable, HistoryTable
+from aerolake.operators.history import close_and_reopen, merge_aircraft_dim
+from aerolake.schemas import CLEAN_STAGING_SCHEMA, FACT_SCHEMA
+from aerolake.session import new_work_folder
+from aerolake.sources.staging import clean_staging, scan_staging, staging_files
+from aerolake.sources.store import FactTable, HistoryTable, StagingLog
 
 
 def staged_observations(raw_staging: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,6 +45,48 @@ def refresh_detail(spark: SparkSession, raw_staging: DataFrame, history: History
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def refresh_new_staging(spark: SparkSession, staging_path: str, log: StagingLog, history: HistoryTable,
+                        fact: FactTable, as_of, quarantine_path: str | None = None) -> DataFrame:
+    """One staging-to-detail run that reads only the staging files that arrived since the last one.
+
+    It leaves the detail layer that :func:`refresh_detail` would.  Of the files read before, two reports per
+    aircraft still matter and are carried in ``log``: its newest, so that an older one in a new file never
+    rolls back its attributes, and its newest without an event time, which new ones of that kind compete with.
+    The files count as read after both tables are written, so a run that failed halfway can be repeated.
+    Returns what was added: ``table_name, event_hour, rows_added``.
+    """
+    as_of = as_utc(as_of)
+    files = log.new_files(staging_files(spark, staging_path))
+    work = new_work_folder(spark, "new-staging")
+    clean, rejected = clean_staging(scan_staging(spark, staging_path, files=files))
+    if quarantine_path:
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/as_of={as_of:%Y%m%dT%H%M%S%f}")
+    carried = log.carried()
+    timeless = carried.where(F.col("time_position").isNull())
+    observations = enrich(dedupe_observations(clean.unionByName(timeless)))
+    unseen_facts(observations, fact.read(with_event_date=True), event_dates(clean)).write.parquet(f"{work}/positions")
+    added = spark.read.schema(FACT_SCHEMA).parquet(f"{work}/positions")
+
+    reports = dedupe_observations(clean.unionByName(carried))
+    newest = newest_reports(reports)
+    newest_timeless = newest_reports(reports.where(F.col("time_position").isNull()))
+    newest.unionByName(newest_timeless).distinct().write.parquet(f"{work}/carried")
+    carried = spark.read.schema(CLEAN_STAGING_SCHEMA).parquet(f"{work}/carried")
+    before, latest = history.read(), latest_attributes(carried)
+    opened = close_and_reopen(before, latest, as_of).where("is_current").count()
+    if not added.isEmpty():
+        fact.append(added)
+    if opened:
+        history.write(merge_aircraft_dim(before, latest, as_of), as_of)
+    if files:
+        log.commit(files, carried, as_of)
+    hour = floor_hour(F.timestamp_seconds("time_position")).alias("event_hour")
+    versions = spark.createDataFrame([("aircraft_versions", None, opened)] if opened else [],
+                                     "table_name string, event_hour timestamp, rows_added bigint")
+    return added.groupBy(F.lit("position_facts").alias("table_name"), hour).agg(
+        F.count("*").alias("rows_added")).unionByName(versions)
+
+
 def visible_at(staging_clean: DataFrame, as_of) -> DataFrame:
     """The staged rows a run at ``as_of`` could have seen: those ingested at or before it."""
     return staging_clean.where(F.col("ingestion_ts") <= ts_lit(as_of))

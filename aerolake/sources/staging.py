@@ -36,29 +36,51 @@ def _found_schema(spark: SparkSession, paths: list[str], base: str | None) -> T.
     return (reader.option("basePath", base) if base else reader).parquet(*paths).schema
 
 
-def scan_staging(spark: SparkSession, path: str, unreadable_to: str | None = None) -> DataFrame:
+def staging_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` of every staging file, at any depth."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "[!_.]*").load(path).select("path"))
+
+
+def _by_types(spark: SparkSession, files: list[str], base: str | None, failed: list) -> dict[str, list[str]]:
+    """Group files by the types they hold; those that cannot be read go to ``failed``.
+
+    A list that does not agree is halved, so the work grows with the number of places where types change.
+    """
+    try:
+        return {_found_schema(spark, files, base).json(): files}
+    except _READ_ERRORS as error:
+        if len(files) == 1:
+            _log.warning("staging file %s cannot be read", files[0])
+            failed.append((files[0], str(error)[:500]))
+            return {}
+    groups: dict[str, list[str]] = {}
+    for half in (files[:len(files) // 2], files[len(files) // 2:]):
+        for found, some in _by_types(spark, half, base, failed).items():
+            groups.setdefault(found, []).extend(some)
+    return groups
+
+
+def scan_staging(spark: SparkSession, path: str, unreadable_to: str | None = None,
+                 files: list[str] | None = None) -> DataFrame:
     """Read staging recursively in the fixed staging schema, whatever types its files hold.
 
     Files that agree are read together; where they do not (an event time stored as a whole number in
     some, say), each kind is read with its own types and cast.  Columns a file lacks read as null.
     A file that is not Parquet is reported in the log and, with ``unreadable_to``, in a table of
-    ``path, reason`` there; the others are still read.
+    ``path, reason`` there; the others are still read.  With ``files`` only those below ``path`` are read.
     """
+    if files is not None and not files:
+        return spark.createDataFrame([], RAW_STAGING_SCHEMA)
+    base = path if files else None
     try:
-        groups = {_found_schema(spark, [path], None).json(): [path]}
-        base = None
+        groups = {_found_schema(spark, files or [path], base).json(): files or [path]}
     except _READ_ERRORS as error:
         if isinstance(error, PySparkException) and error.getCondition() == "PATH_NOT_FOUND":
             raise
-        files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "[!_.]*").load(path).select("path").collect()]
-        base, groups, failed = (path if len(files) > 1 else None), {}, []
-        for file in files:
-            try:
-                groups.setdefault(_found_schema(spark, [file], base).json(), []).append(file)
-            except _READ_ERRORS as reason:
-                _log.warning("staging file %s cannot be read", file)
-                failed.append((file, str(reason)[:500]))
+        files = sorted(files or [r.path for r in staging_files(spark, path).collect()])
+        base, failed = (path if base or len(files) > 1 else None), []
+        groups = _by_types(spark, files, base, failed)
         if unreadable_to and failed:
             spark.createDataFrame(failed, "path string, reason string").write.mode("overwrite").parquet(unreadable_to)
     parts = []

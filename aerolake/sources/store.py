@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from aerolake.functions.timefn import ts_lit, yyyymm
-from aerolake.schemas import (FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA,
+from aerolake.schemas import (CLEAN_STAGING_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA,
                               MART_COLUMNS, MART_KEYS, MART_MONTH_COLUMN)
 from aerolake.operators.facts import EVENT_DATE, event_date
 
@@ -93,6 +93,41 @@ class HistoryTable:
         return version
 
 
+class StagingLog:
+    """Which staging files are in the detail layer already, and what of them later runs still need.
+
+    Each run writes a folder, which counts once it is committed; a run that is repeated replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.log = CommitLog(spark, f"{self.path}/_commits")
+
+    def _run(self) -> int:
+        run, _ = self.log.latest()
+        return -1 if run is None else run
+
+    def new_files(self, staging: DataFrame) -> list[str]:
+        """The paths of ``staging`` (``path``) that no committed run has read."""
+        done = read_or_none(lambda p: self.spark.read.schema("path string, run bigint").parquet(p), f"{self.path}/files")
+        if done is not None:
+            staging = staging.join(done.where(F.col("run") <= self._run()), "path", "left_anti")
+        return sorted(r.path for r in staging.collect())
+
+    def carried(self) -> DataFrame:
+        """The cleaned reports that the last run carried forward."""
+        if self._run() < 0:
+            return self.spark.createDataFrame([], CLEAN_STAGING_SCHEMA)
+        return self.spark.read.schema(CLEAN_STAGING_SCHEMA).parquet(f"{self.path}/carried/run={self._run()}")
+
+    def commit(self, files: list[str], carried: DataFrame, as_of) -> None:
+        run = self._run() + 1
+        (self.spark.createDataFrame([(f,) for f in files], "path string")
+         .write.mode("overwrite").parquet(f"{self.path}/files/run={run}"))
+        carried.select(*CLEAN_STAGING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/carried/run={run}")
+        self.log.commit(run, as_of)
+
+
 class FactTable:
     """The position fact: stored rows, optionally on top of a read-only base table.
 
