@@ -50,16 +50,24 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, target: str, bound: int,
-                    max_chars: int) -> DataFrame:
+                    max_total: int = 24_000_000) -> DataFrame:
     """Up to ``bound`` labelled texts outside the held-out fifth: ``text``, ``label``.
 
-    Ids are drawn in the order of their hash, so the draw is the same on every run.  Texts over
-    ``max_chars`` are not drawn, which bounds what a driver-side fit receives.  An id labelled
-    twice counts once, with its larger label; null labels and null texts are left out.
+    Ids are drawn in the order of their hash, so the draw is the same on every run.  A text is passed over if
+    it would bring all characters drawn above ``max_total``, which bounds what a driver-side fit receives;
+    long texts take part as others do.  An id labelled twice counts once, with its larger label; null labels
+    and null texts are left out.
     """
     drawn = (labels.where(F.col("doc_id").isNotNull() & F.col(target).isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max(target).cast("int").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound))
-    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-    # At most `bound` rows of two numbers, whatever the size of the corpus.
-    return texts.join(F.broadcast(drawn), "doc_id").select("text", "label")
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    # At most `bound` rows of a few numbers, whatever the size of the corpus.
+    sizes = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.sum(F.length("text")).alias("size"))
+    chosen, total = [], 0
+    for r in sizes.orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if total + r.size <= max_total:
+            chosen.append((r.doc_id, r.label))
+            total += r.size
+    kept = documents.sparkSession.createDataFrame(chosen, sizes.select("doc_id", "label").schema)
+    return texts.join(F.broadcast(kept), "doc_id").select("text", "label")

@@ -120,30 +120,34 @@ def _lines(data: bytes) -> list[bytes]:
     return [line for line in data.split(b"\n") if line.strip(_SPACE)]
 
 
-def train_line_model(documents: DataFrame, labels: DataFrame, bound: int = 2000, max_chars: int = 50_000,
-                     max_lines: int = 40) -> LineModel | None:
+def train_line_model(documents: DataFrame, labels: DataFrame, bound: int = 2000,
+                     stretch: int = 40) -> LineModel | None:
     """Fit the line labels from documents labelled good (1) or bad (0) in ``labels.quality``.
 
-    The fit sees ``bound`` labelled documents of up to ``max_chars`` characters, and their first
-    ``max_lines`` lines.  Lines inherit their document's label; since bad documents hold good lines
-    too, a first fit without neighbours relabels those that look like content.  With fewer than five
+    The fit sees all lines of ``bound`` labelled documents (see ``labelled_sample``), in stretches of ``stretch``
+    lines that are labelled together.  Lines inherit their document's label; since bad documents hold good
+    lines too, a first fit without neighbours relabels those that look like content.  With fewer than five
     documents of either label there is no model (None).
     """
-    rows = [(r.label, _lines(r.text.encode())[:max_lines])
-            for r in labelled_sample(documents, labels, "quality", bound, max_chars).toLocalIterator()]
+    rows = [(r.label, _lines(r.text.encode()))
+            for r in labelled_sample(documents, labels, "quality", bound, max_total=8_000_000).toLocalIterator()]
     rows = sorted((r for r in rows if r[1]), key=lambda r: r[1])
     bad = np.array([label == 0 for label, _ in rows], dtype=bool)
     if bad.sum() < 5 or (~bad).sum() < 5:
         return None
-    features = np.zeros((len(rows), max(len(lines) for _, lines in rows), 9))
+    parts = [(k, found[at:at + stretch]) for k, (_, lines) in enumerate(rows)
+             for found in [line_features(lines)[0]] for at in range(0, len(lines), stretch)]
+    features = np.zeros((len(parts), max(len(found) for _, found in parts), 9))
     mask = np.zeros(features.shape[:2], dtype=bool)
-    for k, (_, lines) in enumerate(rows):
-        features[k, :len(lines)] = line_features(lines)[0]
-        mask[k, :len(lines)] = True
-    weight = np.where(bad, 0.5 / bad.mean(), 0.5 / (1 - bad.mean()))
-    guess = np.repeat(bad[:, None], mask.shape[1], axis=1)
+    for k, (_, found) in enumerate(parts):
+        features[k, :len(found)] = found
+        mask[k, :len(found)] = True
+    # Each label weighs the same, and each document as much as any other of its label.
+    of = np.array([k for k, _ in parts])
+    weight = (np.where(bad, 0.5 / bad.mean(), 0.5 / (1 - bad.mean())) * np.minimum(1, stretch / np.array([len(x) for _, x in rows])))[of]
+    guess = np.repeat(bad[of][:, None], mask.shape[1], axis=1)
     first = _fit(features, mask, guess.astype(float), weight, chain=False)
-    return _fit(features, mask, (guess & (features @ first.weights > 0)).astype(float), np.ones(len(rows)), chain=True)
+    return _fit(features, mask, (guess & (features @ first.weights > 0)).astype(float), np.ones(len(parts)), chain=True)
 
 
 def judge(text: str | None, model: LineModel | None) -> tuple:

@@ -109,14 +109,13 @@ def _train(x: np.ndarray, y: np.ndarray, hidden: int, seed: int, rounds: int = 5
     return (mean, spread, *parts)
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, bound: int = 5000, max_chars: int = 50_000,
+def train_quality(documents: DataFrame, labels: DataFrame, bound: int = 5000,
                   vocabulary: int = 30_000, hidden: int = 16, seed: int = 11) -> QualityModel | None:
     """Fit word vectors and network to ``labels.quality`` on a sample of ``bound`` labelled texts.
 
-    The sample leaves out the held-out fifth of ids and texts over ``max_chars`` characters.  A
-    fifth of the sample sets the temperature.  None if a label is missing from the sample.
+    The sample (see ``labelled_sample``) leaves out the held-out fifth of ids.  A fifth of it sets the temperature.  None if a label is missing from the sample.
     """
-    sample = sorted((r.text, r.label) for r in labelled_sample(documents, labels, "quality", bound, max_chars)
+    sample = sorted((r.text, r.label) for r in labelled_sample(documents, labels, "quality", bound)
                     .toLocalIterator())
     y = np.array([label for _, label in sample], dtype=float)
     if not len(y) or y.min() == y.max():

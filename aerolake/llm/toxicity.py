@@ -1,7 +1,8 @@
 """Toxicity of documents and of their sentences, learned from document labels alone.
 
 Multiple-instance learning: each sentence gets a probability, and a document is toxic if any of its
-sentences is (noisy-or).  The fit only needs document labels, yet it ends with sentence scores, so
+sentences is (noisy-or).  Sentences that are most likely clean do not add up, or every text would be toxic once
+it is long enough.  The fit only needs document labels, yet it ends with sentence scores, so
 offending sentences can be pointed out.
 """
 
@@ -21,6 +22,8 @@ from aerolake.llm.common import labelled_sample
 _SENTENCE = re.compile(r"[^.!?\n]*[^.!?\s][^.!?\n]*[.!?]*")
 _WORD = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5)
+FLOOR = 0.1  # sentences with a smaller chance to be toxic count through the highest one alone
+MANY = 1000
 
 SCHEMA = "score double, n_sentences int, n_toxic int, worst_start int, worst_end int, worst_score double"
 
@@ -50,23 +53,34 @@ class _WordWeights(dict):
         return value
 
 
-def _sentences(text: str) -> list[tuple[int, int, list[str]]]:
-    return [(m.start(), m.end(), _WORD.findall(m.group().lower())) for m in _SENTENCE.finditer(text)]
+def _words(sentence: str) -> list[str]:
+    """The words of a sentence, each once."""
+    return sorted(set(_WORD.findall(sentence.lower())))
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, bound: int = 6000, max_chars: int = 50_000,
+def any_toxic(logits: np.ndarray) -> float:
+    """The chance that a text whose sentences have these log-odds is toxic.
+
+    Beyond ``MANY`` sentences the odds of each fall in proportion: the more there are, the more look bad by chance.
+    """
+    chances = 1 / (1 + np.exp(np.log(max(1.0, len(logits) / MANY)) - logits))
+    counted = chances[chances >= FLOOR]
+    return float(-np.expm1(np.log1p(-counted).sum())) if len(counted) else float(chances.max())
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame, bound: int = 6000,
                    features: int = 2000, rounds: int = 250) -> ToxicityModel | None:
-    """Fit to ``labels.toxic`` on a sample of ``bound`` labelled texts of up to ``max_chars`` characters.
+    """Fit to ``labels.toxic`` on a sample of ``bound`` labelled texts (see ``labelled_sample``).
 
     The held-out fifth of ids is left out.  The model keeps the ``features`` words and word
     beginnings that tell the labels apart best.  None if a label is missing from the sample.
     """
-    sample = sorted((r.text, r.label) for r in labelled_sample(documents, labels, "toxic", bound, max_chars)
+    sample = sorted((r.text, r.label) for r in labelled_sample(documents, labels, "toxic", bound)
                     .toLocalIterator())
     y = np.array([label for _, label in sample], dtype=float)
     if not len(y) or y.min() == y.max():
         return None
-    split = [[words for _, _, words in _sentences(text)] for text, _ in sample]
+    split = [[_words(m.group()) for m in _SENTENCE.finditer(text)] for text, _ in sample]
     parts = {word: _features(word) for word in {w for sentences in split for words in sentences for w in words}}
     counts = (Counter(), Counter())
     for sentences, label in zip(split, y):
@@ -109,7 +123,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, bound: int = 6000, m
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``documents`` with one more column, the struct ``toxicity`` (``SCHEMA``).
 
-    ``score`` is the probability that any sentence is toxic, ``n_toxic`` the number of sentences
+    ``score`` is the probability that any sentence is toxic (:func:`any_toxic`), ``n_toxic`` the number of sentences
     with a probability of at least one half, and ``worst_start`` and ``worst_end`` (characters, end
     exclusive) the sentence with the highest, the first of equal ones.  A text without a sentence,
     null included, scores 0 and has no worst sentence.  Without a model every score is 0.
@@ -122,14 +136,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
             places, sums = [], []
             for m in _SENTENCE.finditer(text or ""):
                 places.append(m.span())
-                sums.append(sum(map(weights.__getitem__, _WORD.findall(m.group().lower()))))
+                sums.append(sum(map(weights.__getitem__, _words(m.group()))))
             if not sums or model is None:
                 rows.append((0.0, len(sums), 0, None, None, None))
                 continue
             logit = np.clip(np.array(sums) + model.bias, -30, 30)
             worst = int(np.argmax(logit))
-            rows.append((float(-np.expm1(-np.logaddexp(0, logit).sum())), len(sums), int((logit >= 0).sum()),
-                         *places[worst], float(1 / (1 + np.exp(-logit[worst])))))
+            rows.append((any_toxic(logit), len(sums), int((logit >= 0).sum()), *places[worst], float(1 / (1 + np.exp(-logit[worst])))))
         return pd.DataFrame(rows, columns=names).astype({"worst_start": "Int32", "worst_end": "Int32"})
 
     return documents.withColumn("toxicity", toxicity("text"))
