@@ -5,19 +5,24 @@ tree is the sorted array of those strings.  A query descends to its longest matc
 tree, then all trees ascend together, one bit at a time, until enough candidates share a prefix
 with it.  Candidates are ranked by their exact cosine.
 
-Vectors are dealt into blocks of bounded size; each pair of a query block and a vector block is one
-task, which builds the block's forest and returns only the best few per query.
+Vectors are dealt into blocks of bounded size, and each task builds the forest of its blocks.  Queries are sent to
+all tasks, a bounded group at a time, and each block returns only its best few per query.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.common import finite_vector, stored
+
 BITS = 32
-SMALL_ROWS = 128  # up to so many vectors are all compared
+LEAST_ROWS = 100  # the ascent never ends with fewer different candidates, if there are more
+QUERY_NUMBERS = 1 << 22  # components of all queries that are sent to the tasks at once
 
 
 class PrefixForest:
@@ -45,7 +50,7 @@ class PrefixForest:
         trees = codes.shape[1]
         own_entries = np.where(own >= 0, trees, 0)
         open_ = np.ones(len(queries), dtype=bool)
-        for level in range(BITS if len(self.sorted) > SMALL_ROWS else 0, 0, -1):
+        for level in range(BITS, 0, -1):
             # Ascend until enough rows share the first `level` bits.
             rest = np.uint64(BITS - level)
             first = (codes[open_] >> rest) << rest
@@ -68,8 +73,13 @@ class PrefixForest:
             yield k, np.flatnonzero(np.arange(len(self.sorted)) != own[k])
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 48,
-                       wanted: float = 0.6, block_rows: int = 8192, query_rows: int = 4096,
+def _scores(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The cosine of every row with ``query``; equal rows get equal values wherever they stand."""
+    return (matrix * query).sum(axis=1) / np.sqrt((matrix * matrix).sum(axis=1)) / np.sqrt((query * query).sum())
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 96,
+                       wanted: float = 0.6, block_rows: int = 8192, query_numbers: int = QUERY_NUMBERS,
                        seed: int = 17) -> DataFrame:
     """The ``k`` most similar vectors found for each query: ``query_id, rank, vec_id, score``.
 
@@ -81,51 +91,51 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
 
     ``wanted`` is the number of tree entries that ends the ascent, as a multiple of the rows in the
     block; the rows behind them are fewer, since one row turns up in several trees.  The ascent goes on
-    until there are ``k`` rows besides the query, so fewer come back only where there are no more.
+    until there are ``LEAST_ROWS`` or ``k`` rows besides the query, so few vectors are all compared.
     """
     def usable(df: DataFrame) -> DataFrame:
         e = F.col("embedding")
-        finite = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         return (df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-                .where(F.col("vec_id").isNotNull() & finite & F.exists(e, lambda x: x != 0))
+                .where(F.col("vec_id").isNotNull() & finite_vector(e) & F.exists(e, lambda x: x != 0))
                 .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
-    rows, asked = usable(vectors), usable(queries)
-    sizes = vectors.agg(F.count("vec_id")).first()[0], queries.agg(F.count("vec_id")).first()[0]
-    blocks, query_blocks = -(-max(sizes[0], 1) // block_rows), -(-max(sizes[1], 1) // query_rows)
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.select("vec_id", "embedding", F.size("embedding").alias("dims"),
-                         F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(own),
-                         F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
-
-    def search(data: pd.DataFrame, wanted_rows: pd.DataFrame) -> pd.DataFrame:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if len(data) and len(wanted_rows):
-            data = data.sort_values("vec_id")
-            ids, matrix = data.vec_id.to_numpy(), np.stack(data.embedding.to_numpy())
-            asked_ids, asked_matrix = wanted_rows.vec_id.to_numpy(), np.stack(wanted_rows.embedding.to_numpy())
-            norms, asked_norms = _norms(matrix), _norms(asked_matrix)
-            forest = PrefixForest(matrix / norms[:, None], trees, seed)
-            own = np.minimum(np.searchsorted(ids, asked_ids), len(ids) - 1)
-            own = np.where(ids[own] == asked_ids, own, -1)
-            found_rows = forest.candidates(asked_matrix / asked_norms[:, None], own, int(wanted * len(data)) + k + 1, k)
-            for q, rows_ in found_rows:
-                score = (matrix[rows_] @ asked_matrix[q]) / norms[rows_] / asked_norms[q]
-                best = np.lexsort((ids[rows_], -score))[:k]
-                found["query_id"].append(np.full(len(best), asked_ids[q]))
-                found["vec_id"].append(ids[rows_[best]])
-                found["score"].append(score[best])
-        return pd.DataFrame({c: np.concatenate(v) if v else np.zeros(0) for c, v in found.items()}).astype(
-            {"query_id": "int64", "vec_id": "int64", "score": "float64"})
-
-    pairs = (dealt(rows, "block", blocks, "query_block", query_blocks).groupBy("block", "query_block", "dims")
-             .cogroup(dealt(asked, "query_block", query_blocks, "block", blocks).groupBy("block", "query_block", "dims"))
-             .applyInPandas(search, "query_id long, vec_id long, score double"))
+    spark = vectors.sparkSession
+    asked = stored(usable(queries).withColumn("dims", F.size("embedding")), "queries")
+    numbers, most = asked.agg(F.count("*"), F.max("dims")).first()
+    blocks = -(-max(vectors.agg(F.count("vec_id")).first()[0], 1) // block_rows)
+    groups = max(1, -(-numbers * (most or 1) // query_numbers))
+    rows = usable(vectors).withColumns({"dims": F.size("embedding"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))})
+    schema = "query_id long, vec_id long, score double"
+
+    def nearest_to(group: int) -> DataFrame:
+        some = asked.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)) == group).toPandas()  # about `query_numbers`
+        sent = spark.sparkContext.broadcast(
+            {dims: (part.vec_id.to_numpy(), np.stack(part.embedding.to_numpy())) for dims, part in some.groupby("dims")})
+
+        def search(data: pd.DataFrame) -> pd.DataFrame:
+            found = {"query_id": [], "vec_id": [], "score": []}
+            if int(data.dims.iloc[0]) in sent.value:
+                asked_ids, asked_matrix = sent.value[int(data.dims.iloc[0])]
+                data = data.sort_values("vec_id")
+                ids, matrix = data.vec_id.to_numpy(), np.stack(data.embedding.to_numpy())
+                unit = lambda x: x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+                own = np.minimum(np.searchsorted(ids, asked_ids), len(ids) - 1)
+                own = np.where(ids[own] == asked_ids, own, -1)
+                for q, near in PrefixForest(unit(matrix), trees, seed).candidates(
+                        unit(asked_matrix), own, int(wanted * len(data)) + k + 1, max(k, LEAST_ROWS)):
+                    score = _scores(matrix[near], asked_matrix[q])
+                    best = np.lexsort((ids[near], -score))[:k]
+                    found["query_id"].append(np.full(len(best), asked_ids[q]))
+                    found["vec_id"].append(ids[near[best]])
+                    found["score"].append(score[best])
+            return pd.DataFrame({c: np.concatenate(v) if v else np.zeros(0) for c, v in found.items()}).astype(
+                {"query_id": "int64", "vec_id": "int64", "score": "float64"})
+
+        return rows.groupBy("block", "dims").applyInPandas(search, schema)
+
+    # Each group of queries is settled before the next one is sent.
+    pairs = nearest_to(0) if groups == 1 else reduce(
+        DataFrame.unionByName, [stored(nearest_to(group), "neighbours") for group in range(groups)])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
-
-
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    return np.sqrt((matrix * matrix).sum(axis=1))
