@@ -21,6 +21,7 @@ from aerolake.llm.common import stored
 
 BLOCK_ROWS = 20
 SHARD_ROWS = 2000
+PLACES = ["block", "slot", "position"]
 UNITS = 1 << 40  # weights are whole numbers of about this sum
 
 _SPLITS = pa.list_(pa.struct([("first", pa.int64()), ("own", pa.int64()), ("whole", pa.int64())]))
@@ -69,11 +70,13 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     ``weights`` gives target weights by source; sources it leaves out, or all without it, weigh as
     their number of rows to the ``power``.  Every row is placed once.  When a source runs out, its
     slots stay empty and the others go on in their proportions.  Null is a source of its own.
-    ``position`` is unique and has gaps; rows of a source follow the hash of ``doc_id``.
+    ``position`` is unique and has gaps; rows of a source follow the hash of ``doc_id``.  Columns of
+    ``documents`` that have the name of a new one are replaced.
     """
-    columns = documents.columns
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in PLACES]
     source = F.struct(F.col("source").cast("string").alias("source"))
-    rows = documents.withColumn("_source", source)
+    # One column holds the row, so no name of it can clash with those below.
+    rows = documents.select(F.struct(*kept).alias("_row"), F.col("doc_id"), source.alias("_source"))
     sizes = rows.groupBy("_source").agg(F.count("*").alias("rows"))
     weight = F.pow("rows", F.lit(power))
     for name, value in (weights or {}).items():
@@ -98,7 +101,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     return (dealt.join(offsets, ["_source", "_shard"]).withColumn("_rank", rank)
             .withColumn("_block", F.floor(F.col("_rank") / block_rows))
             .withColumn("_slot", block_slot(F.col("_block"), F.col("splits")))
-            .select(*columns, F.col("_block").alias("block"), F.col("_slot").alias("slot"),
+            .select("_row.*", F.col("_block").alias("block"), F.col("_slot").alias("slot"),
                     (F.col("_slot") * block_rows + F.col("_rank") % block_rows).alias("position")))
 
 

@@ -154,8 +154,9 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
         "key", F.xxhash64("doc_id", "text"))
     first = keyed.where(F.octet_length("text") >= SPAN_BYTES).select("key", "text").mapInArrow(
         _runs_of, "bucket long, key long, run long")
-    shared = first.groupBy("bucket").count().where("count > 1").select("bucket")
-    listed = (first.join(shared, "bucket").groupBy("key")
+    # Stored, so that the join deals both sides anew and can split a bucket that very many texts share.
+    shared = stored(first.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
+    listed = (first.join(shared.hint("merge"), "bucket").groupBy("key")
               .agg(F.collect_set("run").alias("runs")))
 
     # Texts without a shared gram are settled in this one pass; only the others are kept at hand.
