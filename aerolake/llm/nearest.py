@@ -73,9 +73,8 @@ class PrefixForest:
             yield k, np.flatnonzero(np.arange(len(self.sorted)) != own[k])
 
 
-def _scores(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """The cosine of every row with ``query``; equal rows get equal values wherever they stand."""
-    return (matrix * query).sum(axis=1) / np.sqrt((matrix * matrix).sum(axis=1)) / np.sqrt((query * query).sum())
+def _norms(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt((matrix * matrix).sum(axis=1))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 96,
@@ -118,12 +117,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
                 asked_ids, asked_matrix = sent.value[int(data.dims.iloc[0])]
                 data = data.sort_values("vec_id")
                 ids, matrix = data.vec_id.to_numpy(), np.stack(data.embedding.to_numpy())
-                unit = lambda x: x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+                norms, asked_norms = _norms(matrix), _norms(asked_matrix)
                 own = np.minimum(np.searchsorted(ids, asked_ids), len(ids) - 1)
                 own = np.where(ids[own] == asked_ids, own, -1)
-                for q, near in PrefixForest(unit(matrix), trees, seed).candidates(
-                        unit(asked_matrix), own, int(wanted * len(data)) + k + 1, max(k, LEAST_ROWS)):
-                    score = _scores(matrix[near], asked_matrix[q])
+                for q, near in PrefixForest(matrix / norms[:, None], trees, seed).candidates(
+                        asked_matrix / asked_norms[:, None], own, int(wanted * len(data)) + k + 1, max(k, LEAST_ROWS)):
+                    # Row by row, so that equal vectors get equal scores wherever they stand.
+                    score = (matrix[near] * asked_matrix[q]).sum(axis=1) / norms[near] / asked_norms[q]
                     best = np.lexsort((ids[near], -score))[:k]
                     found["query_id"].append(np.full(len(best), asked_ids[q]))
                     found["vec_id"].append(ids[near[best]])
