@@ -29,7 +29,7 @@ from aerolake.session import apply_engine_conf, new_work_folder
 from aerolake.sources import messages, payloads, tables
 from aerolake.sources.staging import clean_staging as clean_raw_staging
 from aerolake.sources.staging import scan_staging, typed_staging, write_staging
-from aerolake.sources.store import FactTable, HistoryTable, MartStore
+from aerolake.sources.store import FactTable, HistoryTable, MartStore, run_effects
 from aerolake.streaming import refresh_stream
 from aerolake.streaming.sources import table_stream
 from aerolake.streaming.staging_stream import stream_to_staging as start_landing
@@ -123,6 +123,12 @@ def speed_threshold(spark: SparkSession, root: str) -> DataFrame:
     return speed.speed_threshold(_recent(spark, root)[0])
 
 
+def speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact speed percentiles over all stored history, in total and per altitude band."""
+    _setup(spark)
+    return speed.speed_profile(tables.facts(spark, root))
+
+
 def approx_speed_threshold(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 95th percentile of speeds ingested over the seven days before the run clock."""
     fact, as_of = _fact_and_clock(spark, root)
@@ -524,7 +530,16 @@ def query_marts(spark: SparkSession, root: str, sql: str = serving.FLIGHT_CONTEX
     fact, hist, airports, as_of = _detail(spark, root)
     store = MartStore(spark, new_work_folder(spark, "marts"))
     marts.refresh_marts(spark, fact, hist, airports, store, as_of)
-    return serving.query_marts(spark, {name: store.read(name) for name in MART_COLUMNS}, sql)
+    return serving.query_store(store, sql)
+
+
+def audit_mart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What each refresh run did to the stored current-flights mart: aircraft added, replaced or left alone."""
+    _setup(spark)
+    name = "mart_flights_current"
+    store = MartStore(spark, new_work_folder(spark, "audited"))
+    store.adopt(name, tables.table_path(root, "flight_mart_versions"), clock.run_clock(spark))
+    return run_effects(store.versions(name), ["icao24"])
 
 
 def compact_marts(spark: SparkSession, root: str) -> DataFrame:

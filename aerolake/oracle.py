@@ -10,6 +10,7 @@ from __future__ import annotations
 from aerolake.functions.timefn import as_utc
 from aerolake.operators import dedupe, delivery, flights, history, slices, spatial, speed
 from aerolake.plans import marts, serving
+from aerolake.sources import store
 
 
 def statements() -> dict[str, str]:
@@ -24,6 +25,8 @@ def statements() -> dict[str, str]:
         "near_airports": spatial.NEAR_AIRPORTS_SQL,
         "far_from_airports": spatial.FAR_FROM_AIRPORTS_SQL,
         "speed_threshold": speed.SPEED_THRESHOLD_SQL,
+        "speed_profile": speed.SPEED_PROFILE_SQL,
+        "audit_mart_runs": store.RUN_EFFECTS_SQL,
         "above_speed_threshold": speed.ABOVE_SPEED_THRESHOLD_SQL,
         "mart_flights_current": marts.MART_FLIGHTS_CURRENT_SQL,
         "mart_airport_traffic_hourly": marts.MART_AIRPORT_TRAFFIC_HOURLY_SQL,

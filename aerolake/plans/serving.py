@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.numeric import round_half_even
 from aerolake.functions.timefn import as_utc, ts_lit, utc_date
+from aerolake.schemas import MART_COLUMNS
+from aerolake.sources.store import MartStore
 
 # How busy each current flight's airline and region are, and how often it was flagged.
 FLIGHT_CONTEXT = """
@@ -114,6 +116,16 @@ def query_marts(spark: SparkSession, marts: dict[str, DataFrame], sql: str) -> D
     return spark.table(view)
 
 
+def query_store(store: MartStore, sql: str, version: int | None = None) -> DataFrame:
+    """Run a read-only query over the marts of an existing store, all as one commit left them.
+
+    Without ``version`` that is the last one.  Nothing is built: the marts are read as they are stored.
+    """
+    state = store.state(version)
+    at = None if state is None else state.version
+    return query_marts(store.spark, {name: store.read(name, at) for name in MART_COLUMNS}, sql)
+
+
 # Reference SQL (DuckDB) for panels over the marts built in one run (see aerolake.plans.marts).
 def _over(mart_sql: str) -> str:
     return "(" + mart_sql + ")"

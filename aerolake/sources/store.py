@@ -279,6 +279,26 @@ def latest_versions(versions: DataFrame, keys: list[str], run: str = "run_id") -
     return versions.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def run_effects(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """What each run did to a mart, as its readers saw it: one row per ``run_id``.
+
+    ``written`` keys are ``added`` (new), ``replaced`` (the run's row is the one now seen) or ``outdated`` (an
+    earlier run's row with a later ``updated_at`` stays); of those replaced, ``moved`` changed their region.
+    ``visible`` is the number of keys after the run.
+    """
+    rows = versions.dropDuplicates([*keys, "run_id"])
+    earlier = Window.partitionBy(*keys).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.max(F.struct("updated_at", "run_id", "region")).over(earlier)
+    judged = rows.select("run_id", "updated_at", "region", seen.alias("seen"))
+    added, replaced = F.col("seen").isNull(), F.col("updated_at") >= F.col("seen.updated_at")
+    runs = judged.groupBy("run_id").agg(
+        F.count("*").alias("written"), F.count_if(added).alias("added"), F.count_if(replaced).alias("replaced"),
+        F.count_if(~replaced).alias("outdated"),
+        F.count_if(replaced & ~F.col("region").eqNullSafe(F.col("seen.region"))).alias("moved"))
+    # One row per run is left here, so one task can sum them up.
+    return runs.withColumn("visible", F.sum("added").over(Window.orderBy("run_id")))
+
+
 def compacted(versions: DataFrame, keys: list[str], run: str = "run_id") -> DataFrame:
     """One row per key, its newest version unchanged, with the number of ``versions`` it replaces.
 
@@ -308,3 +328,15 @@ _MART_TYPES = {
 
 def empty_mart(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], _MART_TYPES[name])
+
+
+RUN_EFFECTS_SQL = """
+WITH v AS (SELECT DISTINCT icao24, run_id, updated_at, region FROM flight_mart_versions),
+     judged AS (SELECT v.*, (SELECT arg_max(struct_pack(u := e.updated_at, r := e.region), (e.updated_at, e.run_id))
+                             FROM v e WHERE e.icao24 = v.icao24 AND e.run_id < v.run_id) AS seen FROM v),
+     runs AS (SELECT run_id, count(*) AS written, count(*) FILTER (seen IS NULL) AS added,
+                     count(*) FILTER (updated_at >= seen.u) AS replaced, count(*) FILTER (updated_at < seen.u) AS outdated,
+                     count(*) FILTER (updated_at >= seen.u AND region IS DISTINCT FROM seen.r) AS moved
+              FROM judged GROUP BY run_id)
+SELECT *, CAST(sum(added) OVER (ORDER BY run_id) AS BIGINT) AS visible FROM runs
+"""

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["poll_payloads", "feed_messages", "staged_states", "aircraft_versions", "position_facts",
-          "airports", "airlines", "topic_records"]
+          "airports", "airlines", "topic_records", "flight_mart_versions"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
