@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aerolake.functions.timefn import as_utc, floor_hour, ts_lit
 from aerolake.operators.dedupe import dedupe_observations, latest_attributes, newest_reports
 from aerolake.operators.facts import enrich, event_dates, unseen_facts
-from aerolake.operators.history import close_and_reopen, merge_aircraft_dim
 from aerolake.schemas import CLEAN_STAGING_SCHEMA, FACT_SCHEMA
 from aerolake.session import new_work_folder
 from aerolake.sources.staging import clean_staging, scan_staging, staging_files
@@ -37,10 +36,9 @@ def refresh_detail(spark: SparkSession, raw_staging: DataFrame, history: History
     if quarantine_path:
         # One folder per run clock, so a rerun replaces its own rejects.
         rejected.write.mode("overwrite").parquet(f"{quarantine_path}/as_of={as_of:%Y%m%dT%H%M%S%f}")
-    merged = merge_aircraft_dim(history.read(), latest_attributes(observations), as_of)
     dates = event_dates(clean_staging(raw_staging)[0])
     fact.append(unseen_facts(observations, fact.read(with_event_date=True), dates))
-    history.write(merged, as_of)
+    history.merge(latest_attributes(observations), as_of)
     counts = [("aircraft_versions", history.read().count()), ("position_facts", fact.read().count())]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -72,12 +70,9 @@ def refresh_new_staging(spark: SparkSession, staging_path: str, log: StagingLog,
     newest_timeless = newest_reports(reports.where(F.col("time_position").isNull()))
     newest.unionByName(newest_timeless).distinct().write.parquet(f"{work}/carried")
     carried = spark.read.schema(CLEAN_STAGING_SCHEMA).parquet(f"{work}/carried")
-    before, latest = history.read(), latest_attributes(carried)
-    opened = close_and_reopen(before, latest, as_of).where("is_current").count()
     if not added.isEmpty():
         fact.append(added)
-    if opened:
-        history.write(merge_aircraft_dim(before, latest, as_of), as_of)
+    opened = history.merge(latest_attributes(carried), as_of)
     if files:
         log.commit(files, carried, as_of)
     hour = floor_hour(F.timestamp_seconds("time_position")).alias("event_hour")
@@ -104,6 +99,5 @@ def replay_history(spark: SparkSession, raw_staging: DataFrame, history: History
     clean, _ = clean_staging(raw_staging)
     for run_at in sorted(as_utc(t) for t in run_times):
         seen = enrich(dedupe_observations(visible_at(clean, run_at)))
-        merged = merge_aircraft_dim(history.read(), latest_attributes(seen), run_at)
-        history.write(merged, run_at)
+        history.merge(latest_attributes(seen), run_at)
     return history.read()

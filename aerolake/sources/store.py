@@ -2,9 +2,9 @@
 
 There is no table format here, so updates follow three rules:
 
-* a job never overwrites a folder it reads: the history is written whole to a
-  new version folder and becomes visible only when its version is appended to
-  the table's commit log, after the fact;
+* a job never overwrites a folder it reads: changed buckets of the history go to a
+  new version folder, which becomes visible only when it is listed in the
+  table's commit log, after the fact;
 * the fact only grows: unseen rows are appended, partitioned by event date;
 * a mart is upserted by writing the run's rows to a folder of its own.  A commit lists the folders
   that make up every mart, so a run shows whole or not at all.  Readers keep, per key, the row with the
@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,8 +27,9 @@ from aerolake.functions.timefn import ts_lit, yyyymm
 from aerolake.schemas import (CLEAN_STAGING_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA,
                               MART_COLUMNS, MART_KEYS, MART_MONTH_COLUMN)
 from aerolake.operators.facts import EVENT_DATE, event_date
+from aerolake.operators.history import close_and_reopen, merge_aircraft_dim
 
-_LOG_SCHEMA = "version BIGINT, as_of TIMESTAMP, committed_at TIMESTAMP"
+_LOG_SCHEMA = "version BIGINT, as_of TIMESTAMP, committed_at TIMESTAMP, parts ARRAY<STRING>"
 
 
 def read_or_none(reader, path: str) -> DataFrame | None:
@@ -61,37 +62,75 @@ class CommitLog:
         as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row["as_of"])
         return int(row["version"]), as_of
 
-    def commit(self, version: int, as_of) -> None:
+    def parts(self) -> list[str]:
+        """The folders that the latest version consists of, if it lists any."""
+        log = self.entries()
+        row = None if log is None else log.orderBy(F.col("version").desc()).select("parts").first()
+        return [] if row is None else row.parts or []
+
+    def commit(self, version: int, as_of, parts: list[str] | None = None) -> None:
         entry = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"),
                                            ts_lit(as_of).alias("as_of"),
-                                           F.current_timestamp().alias("committed_at"))
+                                           F.current_timestamp().alias("committed_at"),
+                                           F.lit(parts or []).cast("array<string>").alias("parts"))
         entry.coalesce(1).write.mode("append").json(self.path)
 
 
 class HistoryTable:
-    """The aircraft history as numbered version folders plus a commit log."""
+    """The aircraft history in buckets of aircraft, with a log that tells which folder holds each bucket.
+
+    A merge writes the buckets of changed aircraft into a new version folder; the others stay where they are.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
-        self.spark, self.path, self.seed = spark, path.rstrip("/"), seed
+    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None, buckets: int = 64):
+        self.spark, self.path, self.seed, self.buckets = spark, path.rstrip("/"), seed, buckets
         self.log = CommitLog(spark, f"{self.path}/_commits")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("icao24"), F.lit(self.buckets)).cast("int")
+
     def read(self) -> DataFrame:
         version, _ = self.log.latest()
-        if version is None:
-            if self.seed is not None:
-                return self.seed.select(*HISTORY_COLUMNS)
+        if version is None and self.seed is not None:
+            return self.seed.select(*HISTORY_COLUMNS)
+        parts = self.log.parts()
+        if not parts:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/v={version:09d}")
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*[f"{self.path}/{p}" for p in parts])
 
-    def write(self, history: DataFrame, as_of) -> int:
-        """Write ``history`` whole as the next version and commit it."""
+    def _write(self, rows: DataFrame, as_of, kept: list[str]) -> int:
         current, _ = self.log.latest()
         version = 0 if current is None else current + 1
-        (history.select(*HISTORY_COLUMNS).repartition("icao24").sortWithinPartitions("icao24")
-         .write.mode("overwrite").parquet(f"{self.path}/v={version:09d}"))
-        self.log.commit(version, as_of)
+        folder = f"v={version:09d}"
+        (rows.select(*HISTORY_COLUMNS, self._bucket().alias("bucket")).repartition("bucket").sortWithinPartitions("bucket", "icao24")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{folder}"))
+        written = read_or_none(lambda p: self.spark.read.schema("icao24 string, bucket int").parquet(p), f"{self.path}/{folder}")
+        found = [] if written is None else sorted(r.bucket for r in written.select("bucket").distinct().collect())
+        self.log.commit(version, as_of, [*kept, *[f"{folder}/bucket={b}" for b in found]])
         return version
 
+    def write(self, history: DataFrame, as_of) -> int:
+        """Write ``history`` whole as the next version and commit it."""
+        return self._write(history, as_of, [])
+
+    def merge(self, latest: DataFrame, as_of) -> int:
+        """Merge the latest attributes of aircraft as of a run and commit the result; the number of versions opened."""
+        before = self.read()
+        written = close_and_reopen(before, latest, as_of)
+        touched = {r.bucket: r.opened for r in written.groupBy(self._bucket().alias("bucket")).agg(
+            F.count_if("is_current").alias("opened")).collect()}
+        parts = self.log.parts()
+        if not parts:  # nothing is stored in buckets yet
+            self.write(merge_aircraft_dim(before, latest, as_of), as_of)
+        elif touched:
+            of = lambda part: int(part.rsplit("=", 1)[1])
+            changed = [f"{self.path}/{p}" for p in parts if of(p) in touched]
+            old = (self.spark.read.schema(HISTORY_SCHEMA).parquet(*changed) if changed
+                   else self.spark.createDataFrame([], HISTORY_SCHEMA))
+            merged = merge_aircraft_dim(old, latest.where(self._bucket().isin(list(touched))), as_of)
+            self._write(merged, as_of, [p for p in parts if of(p) not in touched])
+        return sum(touched.values())
+
 
 class StagingLog:
     """Which staging files are in the detail layer already, and what of them later runs still need.

@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake.functions.timefn import as_utc
 from aerolake.operators.dedupe import dedupe_observations, latest_attributes, newest_reports
 from aerolake.operators.facts import EVENT_DATE, enrich, event_date, unseen_facts
-from aerolake.operators.history import merge_aircraft_dim
 from aerolake.plans.marts import refresh_marts
 from aerolake.schemas import CLEAN_STAGING_COLUMNS, CLEAN_STAGING_SCHEMA
 from aerolake.sources.staging import clean_staging
@@ -71,7 +70,7 @@ class DetailRefresher:
             reports = reports.unionByName(before)
         newest_reports(dedupe_observations(reports)).write.mode("overwrite").parquet(newest(batch_id))
         latest = latest_attributes(self.spark.read.schema(CLEAN_STAGING_SCHEMA).parquet(newest(batch_id)))
-        self.history.write(merge_aircraft_dim(self.history.read(), latest, as_of), as_of)
+        self.history.merge(latest, as_of)
 
     def refresh(self, batch: DataFrame, batch_id: int, as_of: dt.datetime) -> None:
         self._land(batch, batch_id)
