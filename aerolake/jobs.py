@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from aerolake import clock
 from aerolake.functions.numeric import nan_to_null
 from aerolake.functions.text import airline_code
-from aerolake.functions.timefn import as_utc
 from aerolake.operators import (dedupe, delivery, facts as fact_ops, flights, history as hist_ops, slices,
                                 spatial, speed)
 from aerolake.operators.aggregates import airline_aggregates as airline_aggregate_rows

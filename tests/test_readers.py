@@ -13,7 +13,6 @@ from aerolake.sources import messages, payloads, tables
 from aerolake.sources.lookups import read_airports
 from aerolake.sources.staging import scan_staging
 from aerolake.sources.store import FactTable, HistoryTable
-from aerolake.streaming.sources import table_stream
 from aerolake.streaming.staging_stream import stream_to_staging
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
