@@ -80,6 +80,16 @@ def test_publish_round_trip(spark, scratch):
     assert any(v["callsign"] is None for v in values)
 
 
+def test_offsets_continue_over_calls(spark, scratch):
+    states = spark.createDataFrame([(f"a{i}", f"value {i}") for i in range(300)], "msg_key string, msg_value string").repartition(4)
+    for call in range(3):
+        messages.publish(states.withColumn("call", F.lit(call)), "positions", fmt="parquet", path=f"{scratch}/topic")
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert topic.count() == 900 == topic.select("partition", "offset").distinct().count()
+    ranges = topic.groupBy("call").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).orderBy("call").collect()
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
 def test_mart_store_upsert_keeps_older_keys(spark, scratch):
     store = MartStore(spark, scratch)
     cols = "region string, aircraft_count bigint, snapshot_time timestamp, updated_at timestamp"
