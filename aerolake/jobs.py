@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from aerolake import clock
 from aerolake.functions.numeric import nan_to_null
 from aerolake.functions.text import airline_code
-from aerolake.operators import (dedupe, delivery, facts as fact_ops, flights, history as hist_ops, slices,
-                                spatial, speed)
+from aerolake.operators import (dedupe, delivery, encounters, facts as fact_ops, flights, history as hist_ops, reconcile,
+                                repair, slices, spatial, speed)
 from aerolake.operators.aggregates import airline_aggregates as airline_aggregate_rows
 from aerolake.plans import detail, marts, serving
 from aerolake.schemas import (FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, MART_COLUMNS, MESSAGE_SCHEMA,
@@ -111,6 +111,12 @@ def flight_legs(spark: SparkSession, root: str) -> DataFrame:
     return flights.flight_legs(tables.facts(spark, root), tables.airports(spark, root))
 
 
+def close_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of aircraft under 5 nautical miles and 300 metres of altitude apart in the air, per hour."""
+    _setup(spark)
+    return encounters.close_encounters(tables.facts(spark, root))
+
+
 # ---- speeds -------------------------------------------------------------------
 
 _SPEED_COLUMNS = ["icao24", "callsign", "time_position", "longitude", "latitude", "velocity",
@@ -220,6 +226,16 @@ def close_and_reopen(spark: SparkSession, root: str) -> DataFrame:
     return hist_ops.close_and_reopen(tables.history(spark, root), _latest(spark, root), as_of)
 
 
+def repair_aircraft_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history without versions that changed nothing, written as a new table version, with what each row merges."""
+    fact, as_of = _fact_and_clock(spark, root)
+    work = new_work_folder(spark, "repaired-history")
+    repair.merge_repeated_versions(tables.history(spark, root)).write.parquet(f"{work}/merged")
+    merged = spark.read.parquet(f"{work}/merged")
+    HistoryTable(spark, f"{work}/aircraft_versions").write(merged, as_of)
+    return merged
+
+
 def country_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
     """Aircraft and positions per day and country, by the history version valid at each event time."""
     _setup(spark)
@@ -245,6 +261,11 @@ def append_facts(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def reconcile_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Positions per event hour that are missing from the fact, have no source in staging, or differ from it."""
+    return reconcile.reconcile_detail(_clean(spark, root)[0], tables.facts(spark, root))
+
+
 def refresh_detail(spark: SparkSession, root: str) -> DataFrame:
     """One staging-to-detail run at the run clock; row counts of both tables after it."""
     fact, as_of = _fact_and_clock(spark, root)

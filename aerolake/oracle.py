@@ -8,7 +8,7 @@ the run clock as a TIMESTAMPTZ literal.
 from __future__ import annotations
 
 from aerolake.functions.timefn import as_utc
-from aerolake.operators import dedupe, delivery, flights, history, slices, spatial, speed
+from aerolake.operators import dedupe, delivery, encounters, flights, history, reconcile, repair, slices, spatial, speed
 from aerolake.plans import marts, serving
 from aerolake.sources import store
 
@@ -40,6 +40,9 @@ def statements() -> dict[str, str]:
         "with_origin_country": marts.WITH_ORIGIN_COUNTRY_SQL,
         "audit_topic_delivery": delivery.AUDIT_TOPIC_DELIVERY_SQL,
         "flight_legs": flights.FLIGHT_LEGS_SQL,
+        "close_encounters": encounters.CLOSE_ENCOUNTERS_SQL,
+        "reconcile_detail": reconcile.RECONCILE_DETAIL_SQL,
+        "repair_aircraft_history": repair.REPAIR_HISTORY_SQL,
         "country_traffic_daily": history.COUNTRY_TRAFFIC_DAILY_SQL,
         "airport_traffic_true_circle": marts.AIRPORT_TRAFFIC_TRUE_CIRCLE_SQL,
     }
