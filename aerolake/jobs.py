@@ -26,10 +26,11 @@ from aerolake.schemas import (FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, MART_C
                               RAW_STAGING_SCHEMA)
 from aerolake.session import apply_engine_conf, new_work_folder
 from aerolake.sources import messages, payloads, tables
+from aerolake.sources.compaction import CompactedStaging
 from aerolake.sources.staging import clean_staging as clean_raw_staging
 from aerolake.sources.staging import scan_staging, typed_staging, write_staging
 from aerolake.sources.store import FactTable, HistoryTable, MartStore, run_effects
-from aerolake.streaming import refresh_stream
+from aerolake.streaming import emergencies, refresh_stream
 from aerolake.streaming.sources import table_stream
 from aerolake.streaming.staging_stream import stream_to_staging as start_landing
 
@@ -168,6 +169,13 @@ def clean_staging(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
+def compact_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rewritten to few files per hour folder without whole-row copies; rows per folder before and after."""
+    _setup(spark)
+    staging = CompactedStaging(spark, tables.table_path(root, "staged_states"), new_work_folder(spark, "compacted-staging"))
+    return staging.compact(clock.run_clock(spark))
+
+
 def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
     """One staged row per aircraft and event time: the most recently ingested copy."""
     return dedupe.dedupe_observations(_clean(spark, root)[0])
@@ -637,3 +645,13 @@ def stream_marts(spark: SparkSession, root: str) -> DataFrame:
     refresh_stream.stream_marts(source, refresher, f"{work}/checkpoint", clock=lambda: as_of,
                                 trigger={"availableNow": True}).awaitTermination()
     return refresh_stream.mart_figures(refresher.marts)
+
+
+def stream_emergencies(spark: SparkSession, root: str) -> DataFrame:
+    """Emergency squawk codes in the staging stream; one alert per emergency after all staging."""
+    _setup(spark)
+    work = new_work_folder(spark, "stream-emergencies")
+    watch = emergencies.EmergencyWatch(spark, f"{work}/reports")
+    source = table_stream(spark, tables.table_path(root, "staged_states"), RAW_STAGING_SCHEMA)
+    emergencies.stream_emergencies(source, watch, f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return watch.alerts()

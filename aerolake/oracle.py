@@ -10,7 +10,8 @@ from __future__ import annotations
 from aerolake.functions.timefn import as_utc
 from aerolake.operators import dedupe, delivery, encounters, flights, history, reconcile, repair, slices, spatial, speed
 from aerolake.plans import marts, serving
-from aerolake.sources import store
+from aerolake.sources import compaction, store
+from aerolake.streaming import emergencies
 
 
 def statements() -> dict[str, str]:
@@ -40,6 +41,8 @@ def statements() -> dict[str, str]:
         "with_origin_country": marts.WITH_ORIGIN_COUNTRY_SQL,
         "audit_topic_delivery": delivery.AUDIT_TOPIC_DELIVERY_SQL,
         "flight_legs": flights.FLIGHT_LEGS_SQL,
+        "compact_staging": compaction.COMPACT_STAGING_SQL,
+        "stream_emergencies": emergencies.STREAM_EMERGENCIES_SQL,
         "close_encounters": encounters.CLOSE_ENCOUNTERS_SQL,
         "reconcile_detail": reconcile.RECONCILE_DETAIL_SQL,
         "repair_aircraft_history": repair.REPAIR_HISTORY_SQL,

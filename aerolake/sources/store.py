@@ -76,73 +76,83 @@ class CommitLog:
         entry.coalesce(1).write.mode("append").json(self.path)
 
 
-class HistoryTable:
-    """The aircraft history in buckets of aircraft, with a log that tells which folder holds each bucket.
+class BucketTable:
+    """Rows in buckets of aircraft, with a log that tells which folder holds each bucket.
 
-    A merge writes the buckets of changed aircraft into a new version folder; the others stay where they are.
+    A run writes the buckets it changes into a new version folder; the others stay where they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None, buckets: int = 64):
-        self.spark, self.path, self.seed, self.buckets = spark, path.rstrip("/"), seed, buckets
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int = 64):
+        self.spark, self.path, self.schema, self.buckets = spark, path.rstrip("/"), schema, buckets
         self.log = CommitLog(spark, f"{self.path}/_commits")
 
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
         return F.pmod(F.xxhash64("icao24"), F.lit(self.buckets)).cast("int")
 
-    def read(self) -> DataFrame:
-        version, _ = self.log.latest()
-        if version is None and self.seed is not None:
-            return self.seed.select(*HISTORY_COLUMNS)
+    def _parts(self, buckets=None, outside: bool = False) -> list[str]:
+        """The folders of some buckets (None: all), or of all others."""
         parts = self.log.parts()
+        return parts if buckets is None else [p for p in parts if (int(p.rsplit("=", 1)[1]) in buckets) != outside]
+
+    def stored(self, buckets=None) -> DataFrame:
+        """The committed rows, of some buckets only if they are given."""
+        parts = self._parts(buckets)
         if not parts:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*[f"{self.path}/{p}" for p in parts])
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{p}" for p in parts])
 
-    def _write(self, rows: DataFrame, as_of, kept: list[str]) -> int:
+    def replace(self, rows: DataFrame, as_of, buckets=None) -> int:
+        """Write ``rows`` in place of all that some buckets hold (None: all buckets) and commit it as the next version."""
+        kept = [] if buckets is None else self._parts(buckets, outside=True)
         current, _ = self.log.latest()
         version = 0 if current is None else current + 1
         folder = f"v={version:09d}"
-        (rows.select(*HISTORY_COLUMNS, self._bucket().alias("bucket")).repartition("bucket").sortWithinPartitions("bucket", "icao24")
+        (rows.select(*self.schema.fieldNames(), self.bucket().alias("bucket")).repartition("bucket").sortWithinPartitions("bucket", "icao24")
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{folder}"))
         written = read_or_none(lambda p: self.spark.read.schema("icao24 string, bucket int").parquet(p), f"{self.path}/{folder}")
         found = [] if written is None else sorted(r.bucket for r in written.select("bucket").distinct().collect())
         self.log.commit(version, as_of, [*kept, *[f"{folder}/bucket={b}" for b in found]])
         return version
 
+
+class HistoryTable(BucketTable):
+    """The aircraft history; before its first version it reads as ``seed``."""
+
+    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None, buckets: int = 64):
+        super().__init__(spark, path, HISTORY_SCHEMA, buckets)
+        self.seed = seed
+
+    def read(self) -> DataFrame:
+        if self.seed is not None and self.log.latest()[0] is None:
+            return self.seed.select(*HISTORY_COLUMNS)
+        return self.stored()
+
     def write(self, history: DataFrame, as_of) -> int:
         """Write ``history`` whole as the next version and commit it."""
-        return self._write(history, as_of, [])
+        return self.replace(history, as_of)
 
     def merge(self, latest: DataFrame, as_of) -> int:
         """Merge the latest attributes of aircraft as of a run and commit the result; the number of versions opened."""
         before = self.read()
         written = close_and_reopen(before, latest, as_of)
-        touched = {r.bucket: r.opened for r in written.groupBy(self._bucket().alias("bucket")).agg(
+        touched = {r.bucket: r.opened for r in written.groupBy(self.bucket().alias("bucket")).agg(
             F.count_if("is_current").alias("opened")).collect()}
-        parts = self.log.parts()
-        if not parts:  # nothing is stored in buckets yet
+        if not self.log.parts():  # nothing is stored in buckets yet
             self.write(merge_aircraft_dim(before, latest, as_of), as_of)
         elif touched:
-            of = lambda part: int(part.rsplit("=", 1)[1])
-            changed = [f"{self.path}/{p}" for p in parts if of(p) in touched]
-            old = (self.spark.read.schema(HISTORY_SCHEMA).parquet(*changed) if changed
-                   else self.spark.createDataFrame([], HISTORY_SCHEMA))
-            merged = merge_aircraft_dim(old, latest.where(self._bucket().isin(list(touched))), as_of)
-            self._write(merged, as_of, [p for p in parts if of(p) not in touched])
+            merged = merge_aircraft_dim(self.stored(touched), latest.where(self.bucket().isin(list(touched))), as_of)
+            self.replace(merged, as_of, touched)
         return sum(touched.values())
 
 
-class StagingLog:
-    """Which staging files are in the detail layer already, and what of them later runs still need.
-
-    Each run writes a folder, which counts once it is committed; a run that is repeated replaces it.
-    """
+class FileLog:
+    """Which files earlier runs of a job have read; a run counts once ``log`` has its commit."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.log = CommitLog(spark, f"{self.path}/_commits")
 
-    def _run(self) -> int:
+    def last_run(self) -> int:
         run, _ = self.log.latest()
         return -1 if run is None else run
 
@@ -150,19 +160,29 @@ class StagingLog:
         """The paths of ``staging`` (``path``) that no committed run has read."""
         done = read_or_none(lambda p: self.spark.read.schema("path string, run bigint").parquet(p), f"{self.path}/files")
         if done is not None:
-            staging = staging.join(done.where(F.col("run") <= self._run()), "path", "left_anti")
+            staging = staging.join(done.where(F.col("run") <= self.last_run()), "path", "left_anti")
         return sorted(r.path for r in staging.collect())
 
+    def note_files(self, files: list[str], run: int) -> None:
+        (self.spark.createDataFrame([(f,) for f in files], "path string")
+         .write.mode("overwrite").parquet(f"{self.path}/files/run={run}"))
+
+
+class StagingLog(FileLog):
+    """Which staging files are in the detail layer already, and what of them later runs still need.
+
+    Each run writes a folder, which counts once it is committed; a run that is repeated replaces it.
+    """
+
     def carried(self) -> DataFrame:
         """The cleaned reports that the last run carried forward."""
-        if self._run() < 0:
+        if self.last_run() < 0:
             return self.spark.createDataFrame([], CLEAN_STAGING_SCHEMA)
-        return self.spark.read.schema(CLEAN_STAGING_SCHEMA).parquet(f"{self.path}/carried/run={self._run()}")
+        return self.spark.read.schema(CLEAN_STAGING_SCHEMA).parquet(f"{self.path}/carried/run={self.last_run()}")
 
     def commit(self, files: list[str], carried: DataFrame, as_of) -> None:
-        run = self._run() + 1
-        (self.spark.createDataFrame([(f,) for f in files], "path string")
-         .write.mode("overwrite").parquet(f"{self.path}/files/run={run}"))
+        run = self.last_run() + 1
+        self.note_files(files, run)
         carried.select(*CLEAN_STAGING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/carried/run={run}")
         self.log.commit(run, as_of)
 
