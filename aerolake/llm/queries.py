@@ -64,9 +64,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    def counted(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     base = F.filter("secrets", lambda s: s["kind"] < 3)
-    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(counted, range(3)), F.sha2(written(base), 256).alias("base_sha256"),
                         written(F.col("secrets")).alias("spans"))
 
 

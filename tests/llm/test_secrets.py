@@ -1,5 +1,6 @@
 """Secrets: fixed patterns against Python's own, and random keys among ordinary identifiers."""
 
+import hashlib
 import random
 import re
 import time
@@ -7,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.llm.queries import secret_spans
 from aerolake.llm.secrets import KINDS, find_secrets, redact_secrets, train_secret_model
 from tests.conftest import data_dir
 
@@ -37,6 +39,19 @@ def test_fixed_patterns_equal_those_of_python(spark):
         assert not any(a < d and c < b for a, b in random_ones for c, d in others)
 
 
+def test_each_kind_is_counted_on_its_own(spark, scratch):
+    # Credentials made up for the test.
+    assign, access, hexes = "token=abcdef", "AKIA" + "X" * 16, "0f" * 12
+    texts = [assign, access, hexes, f"{hexes} {access} {hexes} {assign} {assign} {assign}", "plain", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in secret_spans(spark, scratch).collect()}
+    for i, text in enumerate(texts):
+        spans = _python_spans(text)
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert [rows[i].n_assign, rows[i].n_access, rows[i].n_hex] == [sum(s[1] == kind for s in spans) for kind in range(3)]
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_random_keys_are_found_and_identifiers_are_not(spark, scale):
     documents = spark.read.parquet(f"{data_dir(scale)}/documents.parquet")
