@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.numeric import nan_to_null
@@ -41,12 +41,14 @@ class CompactedStaging:
         """All of staging: merged folders, and files flushed since."""
         return self._merged(self.files.log.parts()).unionByName(self._flushed(self._new_files()))
 
-    def compact(self, as_of, rows_per_file: int = 5_000_000) -> DataFrame:
+    def compact(self, as_of, rows_per_file: int = 500_000) -> DataFrame:
         """Merge newly flushed files into their hour folders, every distinct row once, in the fixed staging schema.
 
         Rows are copies if they are equal in every column, NaN being the same as null.  Returns ``rows_before`` and
         ``rows_after`` per rewritten folder.  The rows of a folder are dealt to its files by their hash, so
-        copies meet there, and one shuffle serves both the removal of copies and the layout.
+        copies meet there, and one shuffle serves both the removal of copies and the layout.  A task holds the
+        rows of the files it writes in memory, nearly a kilobyte each: ``rows_per_file`` at most, and a quarter
+        more where small folders share a task.
         """
         files = self._new_files()
         flushed = self._flushed(files)
@@ -61,9 +63,16 @@ class CompactedStaging:
         # One row per hour folder: kept, since both the layout and the result need it.
         rows.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("rows_before")).write.mode("overwrite").parquet(f"{self.path}/_before/run={run}")
         before = self.spark.read.schema(f"{_FOLDER}, rows_before bigint").parquet(f"{self.path}/_before/run={run}")
-        file = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("rows_before") / rows_per_file))
-        (rows.join(before, PARTITION_COLUMNS).select(*rows.columns, file.alias("file"))
-         .repartition(*PARTITION_COLUMNS, "file").distinct().drop("file")
+        # All files in a line, by the number of rows ahead of them: those that begin in one stretch of it share a task.
+        # Stretches are shorter than the files of a folder that has several, so these stay apart.
+        ahead = F.sum("rows_before").over(Window.orderBy(*PARTITION_COLUMNS)) - F.col("rows_before")
+        files_in_folder = F.ceil(F.col("rows_before") / rows_per_file)
+        begin = F.col("ahead") + F.pmod(F.xxhash64(*rows.columns), files_in_folder) * F.col("rows_before") / files_in_folder
+        stretch = rows_per_file / 4
+        tasks = int(before.agg(F.sum("rows_before")).first()[0] / stretch) + 1
+        (rows.join(before.withColumn("ahead", ahead), PARTITION_COLUMNS)
+         .select(*rows.columns, F.floor(begin / stretch).cast("int").alias("task"))
+         .repartitionById(tasks, "task").distinct().drop("task")
          .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/v={run:09d}"))
         self.files.note_files(files, run)
         written = [f"v={run:09d}/{folder}" for folder in sorted(touched)]

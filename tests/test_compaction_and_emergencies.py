@@ -61,6 +61,18 @@ def test_compaction_splits_busy_hours_by_size(spark, scratch):
     assert len(table.read().inputFiles()) <= 4
 
 
+def test_no_compaction_task_gets_more_than_a_file_and_a_quarter(spark, scratch):
+    sizes = {h: 1000 for h in range(4)} | {h: 10 for h in range(4, 20)}
+    write_staging(staged(spark, [{"icao24": f"{i:04d}", "hour": h} for h, n in sizes.items() for i in range(n)]), f"{scratch}/staging")
+    table = CompactedStaging(spark, f"{scratch}/staging", f"{scratch}/merged")
+    assert counts(table.compact(NOW, rows_per_file=200)) == [(h, n, n) for h, n in sizes.items()]
+    rows = table.read().withColumn("path", F.input_file_name()).withColumn("task", F.regexp_extract("path", r"part-(\d+)", 1))
+    files = {r.hour: r.n for r in rows.groupBy("hour").agg(F.countDistinct("path").alias("n")).collect()}
+    assert files == {h: 5 if n == 1000 else 1 for h, n in sizes.items()}
+    # Files differ a little in size, as rows are dealt by their hash.
+    assert rows.groupBy("task").count().agg(F.max("count")).first()[0] < 1.25 * 200 + 50
+
+
 def alerts(watch):
     return sorted((r.icao24, r.squawk, int(r.started_at.timestamp()) - T0, int(r.last_at.timestamp()) - T0, r.reports, r.longitude)
                   for r in watch.alerts().collect())
